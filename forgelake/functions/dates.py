@@ -42,7 +42,7 @@ def day_from_text(text: Column | str) -> Column:
     """The calendar date written by the first ten characters, null unless a real date."""
     t = _c(text)
     head = F.substring(t, 1, 10)
-    return F.when(t.rlike(_DAY_TEXT), F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(_DAY_TEXT), F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def weekday(d: Column | str) -> Column:

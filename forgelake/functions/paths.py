@@ -24,4 +24,4 @@ def batch_date_from_path(path: Column | str, folder: str) -> Column:
 def _make_date(y: Column, m: Column, d: Column) -> Column:
     # try_to_date of the zero-padded text rejects impossible dates like 2023/02/30.
     text = F.format_string("%04d-%02d-%02d", y, m, d)
-    return F.when(y.isNotNull(), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(y.isNotNull(), F.try_to_date(text, "yyyy-MM-dd"))

@@ -90,9 +90,16 @@ def replace_on_success(spark: SparkSession, writer: DataFrameWriter, destination
         if path_exists(spark, staging):
             remove_own(spark, staging)
         raise
+    return swap_in(spark, staging, destination)
+
+
+def swap_in(spark: SparkSession, complete: str, destination: str) -> str | None:
+    """Rename a finished copy into ``destination``; the previous copy is set aside, not deleted."""
+    destination = destination.rstrip("/")
+    parent, _, leaf = destination.rpartition("/")
     previous = None
     if path_exists(spark, destination):
-        previous = f"{parent}/.{leaf}.previous-{token}"
+        previous = f"{parent}/.{leaf}.previous-{uuid.uuid4().hex[:12]}"
         rename(spark, destination, previous)
-    rename(spark, staging, destination)
+    rename(spark, complete, destination)
     return previous
