@@ -37,16 +37,18 @@ def _source_stats(parsed: DataFrame) -> tuple[int, int, int]:
 
 
 def load_batch(wh: Warehouse, commit_src: DataFrame | None, issue_src: DataFrame | None,
-               commit: bool = True) -> DataFrame:
+               commit: bool = True, load_id: str | None = None) -> DataFrame:
     """Load commits, users and issues from raw lines; return counts per target.
 
     Columns: ``target, files_read, lines_staged, quarantined, rows_inserted``.
     With ``commit=False`` nothing is written and the counts are what a committed
-    run would insert.
+    run would insert.  A ``load_id`` makes the load idempotent per id: targets
+    that a load with the same id already published are skipped (count 0), which
+    is how a replayed streaming micro-batch avoids writing twice.
     """
     spark = wh.spark
     wh.ensure()
-    load_id = new_load_id()
+    load_id = load_id or new_load_id()
     parts: dict[str, DataFrame] = {}
     stats: dict[str, tuple[int, int, int]] = {}
     persisted = []
@@ -71,12 +73,15 @@ def load_batch(wh: Warehouse, commit_src: DataFrame | None, issue_src: DataFrame
     if quarantine is not None:
         stored_q = wh.stored("quarantine")
         parts["quarantine"] = quarantine.join(stored_q, list(STORED["quarantine"].fieldNames()), "left_anti")
+    done = {t for t in parts if wh.published(load_id, t)}
+    parts = {t: df for t, df in parts.items() if t not in done}
     try:
         if commit:
             counts = wh.stage(load_id, parts)
             wh.publish(load_id, list(parts))
         else:
             counts = {t: df.count() for t, df in parts.items()}
+        counts.update({t: 0 for t in done})
     finally:
         for df in persisted:
             df.unpersist()

@@ -46,6 +46,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._staged: dict[tuple[str, str], str] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -112,19 +113,26 @@ class Warehouse:
         return unseen.unionByName(upgrades)
 
     def stage(self, load_id: str, parts: dict[str, DataFrame]) -> dict[str, int]:
-        """Write each target's rows to staging and return their counts."""
+        """Write each target's rows to a staging folder unique to this attempt; return counts."""
         counts = {}
+        attempt = uuid.uuid4().hex[:8]
         for table, df in parts.items():
             if table in KEYS:
                 require_keys(df, KEYS[table], table)
-            df.select(*STORED[table].fieldNames()).write.mode("errorifexists").parquet(self._staging(load_id, table))
-            counts[table] = self.spark.read.parquet(self._staging(load_id, table)).count()
+            path = f"{self.root}/_staging/{load_id}-{attempt}/{table}"
+            df.select(*STORED[table].fieldNames()).write.mode("errorifexists").parquet(path)
+            self._staged[(load_id, table)] = path
+            counts[table] = self.spark.read.parquet(path).count()
         return counts
 
+    def published(self, load_id: str, table: str) -> bool:
+        """Whether a load with this id already added its rows to ``table``."""
+        return path_exists(self.spark, f"{self.path(table)}/{LOAD_ID}={load_id}")
+
     def publish(self, load_id: str, tables) -> None:
         """Move staged rows into their tables, one rename per table."""
         for table in tables:
-            src = self._staging(load_id, table)
+            src = self._staged.pop((load_id, table))
             rename(self.spark, src, f"{self.path(table)}/{LOAD_ID}={load_id}")
 
     def insert_new(self, table: str, batch: DataFrame, load_id: str | None = None) -> int:
@@ -143,7 +151,7 @@ class Warehouse:
         load_id = load_id or new_load_id()
         dates = batch.select("date").distinct()
         kept = self.stored("daily_issues").join(dates, "date", "left_anti")
-        staging = self._staging(load_id, "daily_issues")
+        staging = f"{self.root}/_staging/{load_id}-{uuid.uuid4().hex[:8]}/daily_issues"
         kept.unionByName(batch.select(*STORED["daily_issues"].fieldNames())) \
             .select(*STORED["daily_issues"].fieldNames()).write.mode("errorifexists").parquet(staging)
         n = batch.count()
@@ -152,9 +160,6 @@ class Warehouse:
         rename(self.spark, staging, f"{self.path('daily_issues')}/{LOAD_ID}={load_id}")
         return n
 
-    def _staging(self, load_id: str, table: str) -> str:
-        return f"{self.root}/_staging/{load_id}/{table}"
-
 
 def new_load_id() -> str:
     return uuid.uuid4().hex[:16]
