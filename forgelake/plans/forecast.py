@@ -11,7 +11,7 @@ from forgelake.operators.forecast import (
 )
 from forgelake.plans.commit_stats import daily_repo_commit_counts
 from forgelake.plans.series import daily_counts, features, holdout, require_rows
-from forgelake.session import new_run_dir
+from forgelake.session import new_run_dir, ship_package
 from forgelake.sinks.files import replace_on_success
 from forgelake.sources.lines import commit_lines
 
@@ -87,6 +87,7 @@ def per_repo_forecast(spark: SparkSession, tables_dir: str, min_rows: int = 60)
     partitioned by repository (each bounded by the days of history); the fits
     run in parallel, one ``applyInPandas`` group per repository.
     """
+    ship_package(spark)
     series = daily_repo_commit_counts(spark, tables_dir).withColumnRenamed("commits", "commit_count")
     feats = holdout(features(series, partition=["repo"]), partition=["repo"])
     sizes = feats.groupBy("repo").agg(F.count("*").alias("__n")).where(F.col("__n") >= min_rows)

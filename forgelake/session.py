@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+#: The folder holding the ``forgelake`` package; Python workers need it on their path.
+PACKAGE_PARENT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 #: Session settings every job relies on: UTC wall clock (timestamps without zone
 #: keep the text's date and time), ANSI casts, adaptive execution.
 SESSION_DEFAULTS = {
@@ -40,6 +45,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: a local folder is shared by all its executor threads.
+        root = tempfile.mkdtemp(prefix="forgelake-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
@@ -52,6 +62,19 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/forgelake/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make the package importable by Python workers of a local session.
+
+    On a cluster, ship the package with ``--py-files`` or install it on the
+    executors instead; this only adds the package's folder to the workers'
+    ``PYTHONPATH`` through the context's worker environment.
+    """
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if PACKAGE_PARENT not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([PACKAGE_PARENT, *paths])
+
+
 def ensure_checkpoint_dir(spark: SparkSession, folder: str) -> None:
     """Set the checkpoint folder for ``Dataset.checkpoint`` when none is set yet."""
     if not spark.sparkContext.getCheckpointDir():
