@@ -22,6 +22,17 @@ def parse_doc(doc: Column | str, schema: T.StructType) -> Column:
     return F.from_json(F.col(doc) if isinstance(doc, str) else doc, schema, _OPTIONS)
 
 
+def with_parsed(df, schema: T.StructType, doc: str = "doc", name: str = "p"):
+    """Add the parsed document as column ``name``, parsed exactly once per row.
+
+    Filters on fields of a parsed struct would otherwise be pushed below the
+    projection that parses it, with the ``from_json`` call copied into every
+    reference.  A one-element ``inline`` generator is a boundary that filters do
+    not cross, so the text is tokenized once however many fields are used.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse_doc(doc, schema).alias(name)))))
+
+
 def is_object(parsed: Column | str) -> Column:
     """True when the parsed document was a JSON object (never null)."""
     p = F.col(parsed) if isinstance(parsed, str) else parsed

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.dates import day_from_text, local_ts, readable
-from forgelake.functions.json import is_object, parse_doc
+from forgelake.functions.json import is_object, with_parsed
 from forgelake.operators.keyed import pick_first
 from forgelake.schemas import ACCOUNT, COMMIT_DOC
 
@@ -28,7 +28,7 @@ def parse_commits(lines: DataFrame) -> DataFrame:
         .when(p.sha.isNull(), F.lit("missing_key"))
         .when(~(readable(p.commit.author.date) & readable(p.commit.committer.date)), F.lit("bad_timestamp"))
     )
-    return lines.withColumn("p", parse_doc("doc", COMMIT_DOC)).withColumn("reason", reason)
+    return with_parsed(lines, COMMIT_DOC).withColumn("reason", reason)
 
 
 def good_commits(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.dates import day_from_text, local_ts, readable
-from forgelake.functions.json import is_object, parse_doc
+from forgelake.functions.json import is_object, with_parsed
 from forgelake.operators.keyed import pick_first
 from forgelake.schemas import ISSUE_DOC
 
@@ -34,7 +34,7 @@ def parse_issues(lines: DataFrame) -> DataFrame:
         .when(p.id.isNull() | p.updated_at.isNull(), F.lit("missing_key"))
         .when(~(readable(p.created_at) & readable(p.updated_at) & readable(p.closed_at)), F.lit("bad_timestamp"))
     )
-    return lines.withColumn("p", parse_doc("doc", ISSUE_DOC)).withColumn("reason", reason)
+    return with_parsed(lines, ISSUE_DOC).withColumn("reason", reason)
 
 
 def good_issues(lines: DataFrame) -> DataFrame:

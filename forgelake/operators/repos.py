@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.dates import local_ts
-from forgelake.functions.json import is_object, parse_doc
+from forgelake.functions.json import is_object, with_parsed
 from forgelake.schemas import REPO_DOC
 
 CATALOG_COLUMNS = ["id", "full_name", "owner_login", "private", "fork", "archived", "language",
@@ -16,7 +16,7 @@ CATALOG_COLUMNS = ["id", "full_name", "owner_login", "private", "fork", "archive
 def parse_repos(lines: DataFrame) -> DataFrame:
     p = F.col("p")
     reason = F.when(~is_object(p), F.lit("not_json")).when(p.id.isNull(), F.lit("missing_key"))
-    return lines.withColumn("p", parse_doc("doc", REPO_DOC)).withColumn("reason", reason)
+    return with_parsed(lines, REPO_DOC).withColumn("reason", reason)
 
 
 def repository_catalog(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 
 from forgelake.functions.dates import day_from_text, utc_ts
-from forgelake.functions.json import is_object, parse_doc, top_level_keys
+from forgelake.functions.json import is_object, top_level_keys, with_parsed
 from forgelake.functions.paths import batch_date_from_path, batch_parts
 from forgelake.operators.quality import COMMIT_CHECKS, REPOSITORY_CHECKS, key_checks, raise_on_failures
 from forgelake.operators.quarantine import quarantine_lines
@@ -146,8 +146,8 @@ LOOKBACK_DAYS = 3
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per repository: lines, lines later than the lookback, early lines and the largest delay."""
-    p = parse_doc("doc", COMMIT_DOC)
-    rows = commit_lines(spark, tables_dir).select(
+    p = F.col("p")
+    rows = with_parsed(commit_lines(spark, tables_dir), COMMIT_DOC).select(
         F.when(is_object(p), p.getField("repo")).alias("repo"),
         F.when(is_object(p), day_from_text(p.getField("commit").getField("committer").getField("date"))).alias("cday"),
         "written_at")
@@ -160,8 +160,8 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def path_day_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commit lines filed under a day other than their committer time's UTC day, or under none."""
-    p = parse_doc("doc", COMMIT_DOC)
-    rows = commit_lines(spark, tables_dir).select(
+    p = F.col("p")
+    rows = with_parsed(commit_lines(spark, tables_dir), COMMIT_DOC).select(
         "path", is_object(p).alias("ok"), p.getField("sha").alias("sha"),
         batch_date_from_path("path", "commits").alias("filed_day"),
         F.to_date(utc_ts(p.getField("commit").getField("committer").getField("date"))).alias("utc_day"))

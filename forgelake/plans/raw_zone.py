@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forgelake.functions.dates import day_from_text, local_ts
-from forgelake.functions.json import is_object, parse_doc
+from forgelake.functions.json import is_object, parse_doc, with_parsed
+from forgelake.schemas import COMMITTER_DATE_DOC, UPDATED_AT_DOC
 from forgelake.operators.commits import parse_commits
 from forgelake.operators.issues import parse_issues
 from forgelake.operators.repos import repo_list_keys as repo_keys
@@ -20,21 +21,17 @@ from forgelake.sinks.files import swap_in
 from forgelake.sinks.raw_zone import read_daily_jsonl, write_daily_jsonl, write_jsonl
 from forgelake.sources.lines import commit_lines, issue_lines, repo_lines, repo_list
 
-_COMMITTER_DATE = T.StructType([T.StructField("commit", T.StructType([
-    T.StructField("committer", T.StructType([T.StructField("date", T.StringType())]))])),
-    T.StructField("_corrupt", T.StringType())])
-_UPDATED_AT = T.StructType([T.StructField("updated_at", T.StringType()), T.StructField("_corrupt", T.StringType())])
 
 
 def commit_day(doc: Column | str = "doc") -> Column:
     """The day written by a commit document's committer date; null when absent or unreadable."""
-    p = parse_doc(doc, _COMMITTER_DATE)
+    p = parse_doc(doc, COMMITTER_DATE_DOC)
     return F.when(is_object(p), day_from_text(p.getField("commit").getField("committer").getField("date")))
 
 
 def issue_day(doc: Column | str = "doc") -> Column:
     """The day written by an issue document's ``updated_at``."""
-    p = parse_doc(doc, _UPDATED_AT)
+    p = parse_doc(doc, UPDATED_AT_DOC)
     return F.when(is_object(p), day_from_text(p.getField("updated_at")))
 
 
@@ -187,8 +184,9 @@ def seeded_split(rows: DataFrame, identity: list[str], portion: float, seed: int
 
 def export_rows(lines: DataFrame) -> DataFrame:
     """Commit lines that are JSON objects, with the exported top-level keys as JSON text."""
-    p = parse_doc("doc", _EXPORT_DOC)
-    return lines.where(is_object(p)).select("path", "written_at", "doc", *[p.getField(k).alias(k) for k in EXPORT_KEYS])
+    p = F.col("p")
+    return with_parsed(lines, _EXPORT_DOC).where(is_object(p)).select(
+        "path", "written_at", "doc", *[p.getField(k).alias(k) for k in EXPORT_KEYS])
 
 
 def train_test_split_export(spark: SparkSession, tables_dir: str, portion: float = 0.8, seed: int = 42,

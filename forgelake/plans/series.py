@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.dates import day_from_text, epoch_seconds, weekday
-from forgelake.functions.json import is_object, parse_doc
-from forgelake.schemas import COMMIT_DOC
+from forgelake.functions.json import is_object, with_parsed
+from forgelake.schemas import COMMITTER_DATE_DOC
 from forgelake.sources.lines import commit_lines
 
 LAGS = (1, 2, 7, 30)
@@ -27,9 +27,9 @@ def daily_counts(lines: DataFrame) -> DataFrame:
 
     Every line counts, repeats and forks included: this is a count of lines.
     """
-    p = parse_doc("doc", COMMIT_DOC)
+    p = F.col("p")
     day = day_from_text(p.getField("commit").getField("committer").getField("date"))
-    return (lines.select(F.when(is_object(p), day).alias("commit_date"))
+    return (with_parsed(lines.select("doc"), COMMITTER_DATE_DOC).select(F.when(is_object(p), day).alias("commit_date"))
             .where(F.col("commit_date").isNotNull())
             .groupBy("commit_date").agg(F.count("*").alias("commit_count")))
 

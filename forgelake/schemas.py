@@ -35,6 +35,15 @@ COMMIT_DOC = T.StructType([
     T.StructField(CORRUPT, _S),
 ])
 
+#: Only the committer date of a commit document, for day keys.
+COMMITTER_DATE_DOC = T.StructType([
+    T.StructField("commit", T.StructType([T.StructField("committer", _struct("date"))])),
+    T.StructField(CORRUPT, _S),
+])
+
+#: Only the update time of an issue document, for day keys.
+UPDATED_AT_DOC = _struct("updated_at", CORRUPT)
+
 #: The part of an issue document the loads read.
 ISSUE_DOC = T.StructType([
     T.StructField("url", _S),
