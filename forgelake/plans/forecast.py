@@ -15,8 +15,8 @@ from forgelake.session import new_run_dir, ship_package
 from forgelake.sinks.files import replace_on_success
 from forgelake.sources.lines import commit_lines
 
-#: Boosting rounds by default; the tree count is the main cost of a fit.
-MAX_ITER = 30
+#: Boosting rounds by default; each round is a few Spark jobs, so rounds dominate the fit time.
+MAX_ITER = 20
 
 
 def split_features(spark: SparkSession, tables_dir: str) -> DataFrame:

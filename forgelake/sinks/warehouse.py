@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,9 +120,12 @@ class Warehouse:
             if table in KEYS:
                 require_keys(df, KEYS[table], table)
             path = f"{self.root}/_staging/{load_id}-{attempt}/{table}"
-            df.select(*STORED[table].fieldNames()).write.mode("errorifexists").parquet(path)
+            # Rows are counted while they are written (no second read of the staged copy).
+            seen = Observation(f"staged_{table}_{attempt}")
+            (df.select(*STORED[table].fieldNames()).observe(seen, F.count(F.lit(1)).alias("rows"))
+             .write.mode("errorifexists").parquet(path))
             self._staged[(load_id, table)] = path
-            counts[table] = self.spark.read.parquet(path).count()
+            counts[table] = int(seen.get["rows"])
         return counts
 
     def published(self, load_id: str, table: str) -> bool:

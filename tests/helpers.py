@@ -34,7 +34,8 @@ def duck_rows(tables_dir, sql, columns):
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})")
+    quoted = ", ".join(f'"{c}"' for c in columns)
+    rel = con.execute(f"SELECT {quoted} FROM ({sql})")
     return Counter(tuple(_norm(v) for v in row) for row in rel.fetchall())
 
 
