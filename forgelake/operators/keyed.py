@@ -50,5 +50,16 @@ def require_keys(df: DataFrame, keys: Sequence[str], table: str) -> None:
 
 
 def new_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``batch`` whose key is absent from ``stored`` (insert-if-absent)."""
-    return batch.join(stored.select(*keys), on=list(keys), how="left_anti")
+    """Rows of ``batch`` whose key is absent from ``stored`` (insert-if-absent).
+
+    Written as two joins so the large side never has to be shuffled for a small
+    batch: first the stored keys that the batch also has (a semi join whose build
+    side is the batch's keys, which adaptive execution broadcasts when it
+    measures them small), then the batch minus those hits (an anti join against
+    a result no larger than the batch).  A plain ``batch LEFT ANTI stored``
+    could only build on the stored side and would shuffle every stored key on
+    every load.
+    """
+    keys = list(keys)
+    hits = stored.select(*keys).join(batch.select(*keys).distinct(), on=keys, how="left_semi")
+    return batch.join(hits, on=keys, how="left_anti")

@@ -94,12 +94,12 @@ def commits_by_weekday_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 def commit_delay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per repository: how far committer time trails author time, in hours (offsets applied)."""
     good = _good(spark, tables_dir)
-    # One per (sha, repo): the earliest-written line, as the load picks it.
-    one = (good.select(F.col("p.sha").alias("sha"), F.col("p.repo").alias("repo"), "written_at", "doc",
+    # One per (sha, repo): the earliest-written line (then the earliest times), without moving documents.
+    one = (good.select(F.col("p.sha").alias("sha"), F.col("p.repo").alias("repo"), "written_at",
                        utc_ts(F.col("p.commit.author.date")).alias("a"),
                        utc_ts(F.col("p.commit.committer.date")).alias("c"))
            .where(F.col("a").isNotNull() & F.col("c").isNotNull())
-           .groupBy("sha", "repo").agg(F.min(F.struct("written_at", "doc", "a", "c")).alias("b"))
+           .groupBy("sha", "repo").agg(F.min(F.struct("written_at", "a", "c")).alias("b"))
            .select("sha", "repo", ((F.unix_micros("b.c") - F.unix_micros("b.a")) / F.lit(3.6e9)).alias("delay_hours")))
     counts = one.groupBy("repo").agg(F.count("*").alias("commits"),
                                      F.count(F.when(F.col("delay_hours") > 0, 1)).alias("delayed_commits"))

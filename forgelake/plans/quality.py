@@ -113,9 +113,13 @@ def key_presence_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         parts.append(lines.select(F.lit(kind).alias("kind"), batch_date_from_path("path", folder).alias("day"),
                                   top_level_keys("doc").alias("keys")))
     rows = parts[0].unionByName(parts[1]).where(F.col("day").isNotNull() & F.col("keys").isNotNull())
-    totals = rows.groupBy("kind", "day").agg(F.count("*").alias("lines"))
-    per_key = (rows.select("kind", "day", F.explode(F.array_distinct("keys")).alias("key_name"))
-               .groupBy("kind", "day", "key_name").agg(F.count("*").alias("with_key")))
+    # Lines of one day mostly share one key set: count key sets first (combined map-side),
+    # then expand each distinct set into its keys.
+    sets = rows.groupBy("kind", "day", F.array_sort(F.array_distinct("keys")).alias("keys")).agg(
+        F.count("*").alias("n"))
+    totals = sets.groupBy("kind", "day").agg(F.sum("n").cast("bigint").alias("lines"))
+    per_key = (sets.select("kind", "day", F.explode("keys").alias("key_name"), "n")
+               .groupBy("kind", "day", "key_name").agg(F.sum("n").cast("bigint").alias("with_key")))
     return per_key.join(totals, ["kind", "day"]).select("kind", "day", "key_name", "with_key", "lines")
 
 

@@ -11,7 +11,7 @@ WITH good AS (
 ), one AS (
   SELECT sha, repo, epoch(try_cast(cdate AS TIMESTAMPTZ) - try_cast(adate AS TIMESTAMPTZ)) / 3600.0 AS delay_hours
   FROM good WHERE try_cast(adate AS TIMESTAMPTZ) IS NOT NULL AND try_cast(cdate AS TIMESTAMPTZ) IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY sha, repo ORDER BY written_at, doc) = 1
+  QUALIFY row_number() OVER (PARTITION BY sha, repo ORDER BY written_at, try_cast(adate AS TIMESTAMPTZ), try_cast(cdate AS TIMESTAMPTZ)) = 1
 )
 SELECT repo, CAST(count(*) AS BIGINT) AS commits, CAST(count(*) FILTER (WHERE delay_hours > 0) AS BIGINT) AS delayed_commits,
        quantile_cont(delay_hours, 0.9) AS p90_delay_hours
