@@ -24,7 +24,7 @@ def repository_catalog(lines: DataFrame) -> DataFrame:
     p = F.col("p")
     payload = [c for c in CATALOG_COLUMNS if c != "id"]
     rows = parse_repos(lines).where(F.col("reason").isNull()).select(
-        p.id.cast("bigint").alias("id"), p.full_name.alias("full_name"), p.owner.login.alias("owner_login"),
+        p.id.try_cast("bigint").alias("id"), p.full_name.alias("full_name"), p.owner.login.alias("owner_login"),
         p.private.alias("private"), p.fork.alias("fork"), p.archived.alias("archived"),
         p.language.alias("language"), p.stargazers_count.alias("stargazers_count"),
         local_ts(p.created_at).alias("created_at"), local_ts(p.pushed_at).alias("pushed_at"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-from forgelake.functions.dates import day_from_text, utc_ts
+from forgelake.functions.dates import day_from_text, local_ts, utc_ts
 from forgelake.functions.json import is_object, top_level_keys, with_parsed
 from forgelake.functions.paths import batch_date_from_path, batch_parts
 from forgelake.operators.quality import COMMIT_CHECKS, REPOSITORY_CHECKS, key_checks, raise_on_failures
@@ -151,10 +151,10 @@ LOOKBACK_DAYS = 3
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per repository: lines, lines later than the lookback, early lines and the largest delay."""
     p = F.col("p")
+    cdate = p.getField("commit").getField("committer").getField("date")
+    readable_day = F.when(is_object(p) & local_ts(cdate).isNotNull(), day_from_text(cdate))
     rows = with_parsed(commit_lines(spark, tables_dir), COMMIT_DOC).select(
-        F.when(is_object(p), p.getField("repo")).alias("repo"),
-        F.when(is_object(p), day_from_text(p.getField("commit").getField("committer").getField("date"))).alias("cday"),
-        "written_at")
+        F.when(is_object(p), p.getField("repo")).alias("repo"), readable_day.alias("cday"), "written_at")
     rows = rows.where(F.col("repo").isNotNull() & F.col("cday").isNotNull()).withColumn(
         "delay", F.datediff(F.to_date("written_at"), F.col("cday")))
     return rows.groupBy("repo").agg(

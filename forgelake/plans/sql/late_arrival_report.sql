@@ -4,6 +4,7 @@ WITH rows AS (
          CAST(CAST(written_at AT TIME ZONE 'UTC' AS DATE) - CASE WHEN regexp_matches(doc->>'$.commit.committer.date', '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
               THEN try_cast(left(doc->>'$.commit.committer.date', 10) AS DATE) END AS INTEGER) AS delay
   FROM commit_lines WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'
+    AND try_cast(doc->>'$.commit.committer.date' AS TIMESTAMPTZ) IS NOT NULL
 )
 SELECT repo, CAST(count(*) AS BIGINT) AS lines, CAST(count(*) FILTER (WHERE delay > 3) AS BIGINT) AS late_lines,
        CAST(count(*) FILTER (WHERE delay < 0) AS BIGINT) AS early_lines, CAST(max(delay) AS INTEGER) AS max_delay_days

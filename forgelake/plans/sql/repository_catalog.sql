@@ -1,6 +1,6 @@
 -- One typed row per repository id; the latest-written line wins, then the greatest document text.
 SELECT id, full_name, owner_login, private, fork, archived, language, stargazers_count, created_at, pushed_at FROM (
-  SELECT CAST(doc->>'$.id' AS BIGINT) AS id, doc->>'$.full_name' AS full_name, doc->>'$.owner.login' AS owner_login,
+  SELECT try_cast(doc->>'$.id' AS BIGINT) AS id, doc->>'$.full_name' AS full_name, doc->>'$.owner.login' AS owner_login,
          try_cast(doc->>'$.private' AS BOOLEAN) AS private, try_cast(doc->>'$.fork' AS BOOLEAN) AS fork,
          try_cast(doc->>'$.archived' AS BOOLEAN) AS archived, doc->>'$.language' AS language,
          try_cast(doc->>'$.stargazers_count' AS BIGINT) AS stargazers_count,
