@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from forgelake.operators.repos import repo_list_keys
 from forgelake.plans.raw_zone import commit_day, issue_day
-from forgelake.sinks.raw_zone import read_daily_jsonl, write_daily_jsonl, write_jsonl
+from forgelake.sinks.raw_zone import write_daily_jsonl, write_jsonl
+from forgelake.sources.raw_zone import read_daily_jsonl
 from forgelake.session import ship_package
 from forgelake.sources.forge_api import register
 

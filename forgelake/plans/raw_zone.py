@@ -18,7 +18,8 @@ from forgelake.operators.repos import repo_list_keys as repo_keys
 from forgelake.operators.repos import repository_catalog as catalog
 from forgelake.session import new_run_dir
 from forgelake.sinks.files import swap_in
-from forgelake.sinks.raw_zone import read_daily_jsonl, write_daily_jsonl, write_jsonl
+from forgelake.sinks.raw_zone import write_daily_jsonl, write_jsonl
+from forgelake.sources.raw_zone import read_daily_jsonl
 from forgelake.sources.lines import commit_lines, issue_lines, repo_lines, repo_list
 
 

@@ -11,7 +11,8 @@ from forgelake.operators.quality import raise_on_failures
 from forgelake.plans.quality import commit_batch_report, files_written_on, repository_report
 from forgelake.plans.raw_zone import commit_day
 from forgelake.session import new_run_dir
-from forgelake.sinks.raw_zone import read_daily_jsonl, write_daily_jsonl
+from forgelake.sinks.raw_zone import write_daily_jsonl
+from forgelake.sources.raw_zone import read_daily_jsonl
 from tests.builders import commit_doc, lines_df
 
 W = dt.datetime(2024, 1, 6)
@@ -110,3 +111,21 @@ def test_rest_source_pages_and_missing(spark):
     assert [json.loads(r.doc)["full_name"] for r in single] == ["o/two"]
     with pytest.raises(Exception, match="404"):
         _read(spark, "commits", "o/gone", missing="fail").collect()
+
+
+def test_collector_layout_reads_as_lines(spark, tmp_path):
+    from forgelake.plans.quality import commit_batch_report
+    from forgelake.sources.raw_zone import read_collector_zone
+    day = tmp_path / "commits" / "2024" / "01" / "01"
+    day.mkdir(parents=True)
+    (day / "data.json").write_text(commit_doc("a", "o/a", 1, 1, "2024-01-01T10:00:00Z") + "\n"
+                                   + commit_doc("b", "o/a", 1, 1, "2024-01-01T11:00:00Z") + "\n")
+    none = tmp_path / "commits" / "None"
+    none.mkdir(parents=True)
+    (none / "data.json").write_text('{"sha": "n"}\n')
+    (tmp_path / "commits" / "notes.txt").write_text("not a batch\n")
+    lines = read_collector_zone(spark, str(tmp_path), "commits")
+    got = sorted((r.path, r.doc[:12]) for r in lines.collect())
+    assert [p for p, _ in got] == ["commits/2024/01/01/data.json"] * 2 + ["commits/None/data.json"]
+    assert lines.where("written_at is null").count() == 0
+    assert commit_batch_report(lines).where("success").count() == 5
