@@ -23,6 +23,21 @@ SESSION_DEFAULTS = {
 }
 
 
+#: Starting points for a large cluster (hundreds of executors, tens of TB per job).
+#: Shuffles start wide and adaptive execution coalesces them to the advisory size;
+#: skewed join partitions are split; scans pack small files into 256 MB splits.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.files.openCostInBytes": "8m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+
 def build_session(app: str = "forgelake", master: str | None = None, **conf: str) -> SparkSession:
     """Create (or reuse) a session with the package's defaults applied."""
     builder = SparkSession.builder.appName(app)

@@ -164,5 +164,27 @@ class Warehouse:
         return n
 
 
+def compact(wh: "Warehouse", table: str, files: int | None = None) -> str:
+    """Rewrite a table's load folders as one folder of ``files`` files, hash-partitioned on its key.
+
+    Streaming epochs and daily loads each add a folder; compaction keeps file
+    counts in check.  The rows are written to a new folder first; the table is
+    then swapped in one rename and the old folders are set aside, never deleted.
+    Returns the compacted load id.
+    """
+    from forgelake.sinks.files import swap_in
+
+    spark = wh.spark
+    load_id = f"compacted-{new_load_id()}"
+    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = KEYS.get(table, [])
+    rows = wh.stored(table)
+    rows = rows.repartition(n, *keys) if keys else rows.repartition(n)
+    fresh = f"{wh.root}/_staging/{load_id}/{table}"
+    rows.write.mode("errorifexists").parquet(f"{fresh}/{LOAD_ID}={load_id}")
+    swap_in(spark, fresh, wh.path(table))
+    return load_id
+
+
 def new_load_id() -> str:
     return uuid.uuid4().hex[:16]

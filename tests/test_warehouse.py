@@ -104,3 +104,15 @@ def test_resume_after_stop_equals_one_load(spark, wh):
     assert resume(again, lines, issues) == 0
     assert again.table("commits").count() == 5
     assert again.table("commits").where(F.col("sha") == "s1").count() == 1
+
+
+def test_compaction_keeps_rows(spark, wh):
+    from forgelake.sinks.warehouse import compact
+    load_batch(wh, _commits(spark), _issues(spark))
+    more = commit_doc("z", "o/a", 1, 1, "2024-03-01T10:00:00Z")
+    load_batch(wh, lines_df(spark, [(commit_path("2024-03-01"), W2, more)]), None)
+    before = sorted(tuple(r) for r in wh.table("commits").collect())
+    compact(wh, "commits", files=2)
+    assert sorted(tuple(r) for r in wh.table("commits").collect()) == before
+    again = commit_doc("a", "o/a", 1, 1, "2024-01-01T10:00:00Z")
+    assert counts(load_batch(wh, lines_df(spark, [(commit_path("2024-01-01"), W2, again)]), None))["commits"][3] == 0
