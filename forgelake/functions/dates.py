@@ -12,6 +12,8 @@ Unreadable text (``2024-02-30T25:61:00Z``) reads as null instead of failing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,6 +57,26 @@ def epoch_seconds(d: Column | str) -> Column:
     return F.unix_date(_c(d)).cast("long") * F.lit(86400)
 
 
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def wall_time(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal holding exactly the given wall-clock time."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def instant(value: dt.datetime) -> Column:
+    """A ``timestamp`` literal for a UTC instant (naive values are taken as UTC)."""
+    return F.lit(value.strftime("%Y-%m-%dT%H:%M:%S.%f") + "Z").cast("timestamp")
+
+
+def hours_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in hours as a double, for wall-clock (``timestamp_ntz``) values."""
+    return F.timestamp_diff("MICROSECOND", _c(start), _c(end)).cast("double") / F.lit(3.6e9)
+
+
 def midnight(d: Column | str) -> Column:
     """The date as a ``timestamp_ntz`` at 00:00."""
     return _c(d).cast("timestamp_ntz")

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.dates import day_from_text, local_ts, readable
+from forgelake.functions.dates import day_from_text, local_ts, readable, wall_time
 from forgelake.functions.json import is_object, with_parsed
 from forgelake.operators.keyed import pick_first
 from forgelake.schemas import ISSUE_DOC
@@ -129,7 +129,7 @@ def latest_revision(history: DataFrame, cutoff: dt.datetime | None = None) -> Da
     """
     h = history
     if cutoff is not None:
-        h = h.where(F.col("updated_at") <= F.lit(cutoff).cast("timestamp_ntz"))
+        h = h.where(F.col("updated_at") <= wall_time(cutoff))
     payload = [c for c in h.columns if c not in ("id",)]
     best = F.max(F.struct(F.col("updated_at").alias("__k"), F.struct(*payload).alias("__row")))
     return h.groupBy("id").agg(best.alias("__b")).select(

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forgelake.functions.dates import hours_between, instant, wall_time
 from forgelake.operators.issues import (
     ISSUE_COLUMNS, SNAPSHOT_COLUMNS, fetched_history, issues_from_good, latest_revision, parse_issues, snapshots,
 )
@@ -73,7 +74,7 @@ def _rerun(spark: SparkSession, tables_dir: str, overwrite: bool, boundary: dt.d
     wh = Warehouse(spark, new_run_dir(spark, "snapshot-rerun"))
     wh.init()
     lines = issue_lines(spark, tables_dir)
-    cut = F.lit(boundary.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
+    cut = instant(boundary)
     load_batch(wh, None, lines.where(F.col("written_at") < cut))
     wh.insert_new("daily_issues", snapshots(wh.table("issues"), start, end))
     load_batch(wh, None, lines)
@@ -142,9 +143,7 @@ def issue_time_to_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per repository: closed issues and exact p50/p90 of hours from opening to closing."""
     cur = latest_revision(history(spark, tables_dir))
     closed = cur.where((F.col("state") == "closed") & F.col("closed_at").isNotNull() & F.col("created_at").isNotNull())
-    hours = closed.select("repo", ((F.unix_micros(F.col("closed_at").cast("timestamp"))
-                                    - F.unix_micros(F.col("created_at").cast("timestamp"))) / F.lit(3.6e9))
-                          .alias("hours"))
+    hours = closed.select("repo", hours_between("created_at", "closed_at").alias("hours"))
     pct = exact_percentiles(hours, ["repo"], "hours", {"p50_hours": 0.5, "p90_hours": 0.9})
     return pct.select("repo", F.col("n").alias("closed_issues"), "p50_hours", "p90_hours")
 
@@ -166,7 +165,7 @@ def stale_open_issues(spark: SparkSession, tables_dir: str, day: dt.date = TODAY
     """Issues open at the start of ``day`` without an update for ``idle_days`` days."""
     cutoff = dt.datetime.combine(day, dt.time())
     snap = latest_revision(history(spark, tables_dir), cutoff)
-    limit = F.lit(cutoff - dt.timedelta(days=idle_days)).cast("timestamp_ntz")
+    limit = wall_time(cutoff - dt.timedelta(days=idle_days))
     return (snap.where((F.col("state") == "open") & (F.col("updated_at") < limit))
             .select("id", "repo", "number", "updated_at",
                     F.datediff(F.lit(day), F.col("updated_at").cast("date")).cast("int").alias("idle_days")))

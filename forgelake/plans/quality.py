@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-from forgelake.functions.dates import day_from_text, local_ts, utc_ts
+from forgelake.functions.dates import day_from_text, local_ts, utc_day, utc_ts
 from forgelake.functions.json import is_object, top_level_keys, with_parsed
 from forgelake.functions.paths import batch_date_from_path, batch_parts
 from forgelake.operators.quality import COMMIT_CHECKS, REPOSITORY_CHECKS, key_checks, raise_on_failures
@@ -51,7 +51,7 @@ def run_commit_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def files_written_on(lines: DataFrame, run_day: dt.date) -> DataFrame:
     """Distinct paths that got a line on ``run_day`` (UTC day of ``written_at``)."""
-    return lines.where(F.to_date("written_at") == F.lit(run_day)).select("path").distinct()
+    return lines.where(utc_day("written_at") == F.lit(run_day)).select("path").distinct()
 
 
 def validate_commit_files(spark: SparkSession, tables_dir: str, run_day: dt.date = dt.date(2024, 6, 2)) -> DataFrame:
@@ -156,7 +156,7 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = with_parsed(commit_lines(spark, tables_dir), COMMIT_DOC).select(
         F.when(is_object(p), p.getField("repo")).alias("repo"), readable_day.alias("cday"), "written_at")
     rows = rows.where(F.col("repo").isNotNull() & F.col("cday").isNotNull()).withColumn(
-        "delay", F.datediff(F.to_date("written_at"), F.col("cday")))
+        "delay", F.datediff(utc_day("written_at"), F.col("cday")))
     return rows.groupBy("repo").agg(
         F.count("*").alias("lines"), F.count(F.when(F.col("delay") > LOOKBACK_DAYS, 1)).alias("late_lines"),
         F.count(F.when(F.col("delay") < 0, 1)).alias("early_lines"), F.max("delay").cast("int").alias("max_delay_days"))
@@ -168,7 +168,7 @@ def path_day_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = with_parsed(commit_lines(spark, tables_dir), COMMIT_DOC).select(
         "path", is_object(p).alias("ok"), p.getField("sha").alias("sha"),
         batch_date_from_path("path", "commits").alias("filed_day"),
-        F.to_date(utc_ts(p.getField("commit").getField("committer").getField("date"))).alias("utc_day"))
+        utc_day(utc_ts(p.getField("commit").getField("committer").getField("date"))).alias("utc_day"))
     return rows.where(F.col("ok") & ~F.col("filed_day").eqNullSafe(F.col("utc_day")) | (
         F.col("ok") & (F.col("filed_day").isNull() | F.col("utc_day").isNull()))).select(
         "path", "sha", "filed_day", "utc_day")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forgelake.functions.dates import day_from_text, local_ts
+from forgelake.functions.dates import day_from_text, local_ts, wall_time
 from forgelake.functions.json import is_object, parse_doc, with_parsed
 from forgelake.schemas import COMMITTER_DATE_DOC, UPDATED_AT_DOC
 from forgelake.operators.commits import parse_commits
@@ -104,8 +104,8 @@ def infer_schema_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collection_window(commit_src: DataFrame, issue_src: DataFrame, until: dt.datetime, num_days: int) -> DataFrame:
     """Good commit lines with ``since <= committer date <= until``; good issue lines updated at or after ``since``."""
-    since = F.lit(until - dt.timedelta(days=num_days)).cast("timestamp_ntz")
-    upto = F.lit(until).cast("timestamp_ntz")
+    since = wall_time(until - dt.timedelta(days=num_days))
+    upto = wall_time(until)
     c = parse_commits(commit_src).where(F.col("reason").isNull())
     cd = local_ts(F.col("p.commit.committer.date"))
     commits = c.where((cd >= since) & (cd <= upto)).select(F.lit("commit").alias("kind"), "path", "written_at", "doc")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forgelake.functions.dates import instant, utc_day
 from forgelake.operators.commits import commits_from_good, parse_commits, users_from_good
 from forgelake.operators.issues import issues_from_good, parse_issues
 from forgelake.operators.quarantine import bad_lines
@@ -146,7 +147,7 @@ def incremental_commit_load(spark: SparkSession, tables_dir: str,
     """
     wh = _fresh_warehouse(spark, "incremental")
     lines = commit_lines(spark, tables_dir)
-    cut = F.lit(boundary.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
+    cut = instant(boundary)
     load_batch(wh, lines.where(F.col("written_at") < cut), None)
     load_id = new_load_id()
     later = commits_from_good(parse_commits(lines.where(F.col("written_at") >= cut))
@@ -161,7 +162,7 @@ PROGRESS = T.StructType([T.StructField("run_date", T.DateType()), T.StructField(
 
 
 def _run_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("__run", F.to_date(F.col("written_at")))
+    return df.withColumn("__run", utc_day("written_at"))
 
 
 def resume(wh: Warehouse, commit_src: DataFrame, issue_src: DataFrame,
