@@ -154,3 +154,36 @@ def approx_daily_distinct_committers(spark: SparkSession, tables_dir: str) -> Da
         F.col("commit_date").isNotNull() & F.col("cid").isNotNull())
     return rows.groupBy("commit_date").agg(hll_estimate("cid").alias("approx_committers"))
 
+
+
+def committer_rename_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account ids that appeared under another login: one row per change of login.
+
+    Logins of an id are ordered by when they were first seen (then by login); each
+    login after the first is a change from the one before it.  The window runs per
+    id over its distinct logins only.
+    """
+    occ = account_occurrences(_good(spark, tables_dir)).where(F.col("login").isNotNull())
+    per = occ.groupBy("id", "login").agg(F.min("written_at").alias("first_seen"))
+    w = Window.partitionBy("id").orderBy("first_seen", "login")
+    return (per.withColumn("old_login", F.lag("login").over(w)).where(F.col("old_login").isNotNull())
+            .select("id", "old_login", F.col("login").alias("new_login"), F.col("first_seen").alias("changed_at")))
+
+
+def repo_weekly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per repository and week (Monday) of the author date: commits and distinct authors.
+
+    Weeks between a repository's first and last active week that have no commits
+    are listed with zeros, so the series has no gaps for charts.  The calendar is
+    expanded per repository from two dates, bounded by the weeks of its history.
+    """
+    c = (_commits(spark, tables_dir).where(F.col("created_at").isNotNull() & F.col("repo").isNotNull())
+         .withColumn("week", F.date_trunc("week", F.col("created_at")).cast("date")))
+    per_author = c.groupBy("repo", "week", "author_id").agg(F.count("*").alias("n"))
+    weekly = per_author.groupBy("repo", "week").agg(F.sum("n").cast("bigint").alias("commits"),
+                                                    F.count("author_id").alias("authors"))
+    spans = weekly.groupBy("repo").agg(F.min("week").alias("lo"), F.max("week").alias("hi"))
+    calendar = spans.select("repo", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week"))
+    return calendar.join(weekly, ["repo", "week"], "left").select(
+        "repo", "week", F.coalesce("commits", F.lit(0)).alias("commits"),
+        F.coalesce("authors", F.lit(0)).alias("authors"))
