@@ -1,7 +1,7 @@
 """User-supplied load scripts: Spark SQL over staged raw documents into a keyed table.
 
 The raw lines are staged as a temporary view ``staging(data variant, path
-string, written_at timestamp, doc string)``; ``data`` is the parsed document
+string, written_at timestamp, doc string)``, next to views of the warehouse tables; ``data`` is the parsed document
 (null for text that is not JSON).  The script is plain Spark SQL and may use
 named parameters such as ``:since``.  Its rows go into a warehouse table with
 insert-if-absent semantics: within the script's result the first row per key
@@ -50,7 +50,13 @@ def run_script(spark: SparkSession, lines: DataFrame, script: str, params: dict
 
 def load_with_script(wh: Warehouse, lines: DataFrame, script: str, table: str,
                      params: dict | None = None) -> int:
-    """Insert the script's rows into ``table`` where their key is new; returns rows inserted."""
+    """Insert the script's rows into ``table`` where their key is new; returns rows inserted.
+
+    The warehouse tables are visible to the script as views (``commits``, ``users``,
+    ``issues``, ``daily_issues``), so a script may join staged documents with
+    stored rows.
+    """
+    wh.register_views()
     result = run_script(wh.spark, lines, script, params)
     cols = STORED[table].fieldNames()
     keys = KEYS[table]

@@ -182,3 +182,21 @@ def pull_request_share(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(pr.isNull(), 1)).alias("issues"),
         F.count(F.when(pr.isNotNull(), 1)).alias("pull_requests"),
         F.count(F.when(pr.isNotNull() & pr.getField("merged_at").isNotNull(), 1)).alias("merged_pull_requests"))
+
+
+def issue_label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per issue and label (text as written): when fetched revisions first and last carried it,
+    and whether the issue's latest fetched revision still does.
+
+    Labels are exploded per revision (each revision's list holds a label once);
+    both aggregations are keyed by issue, so no group outgrows one issue's revisions.
+    """
+    h = fetched_history(issue_lines(spark, tables_dir))
+    latest = h.groupBy("id").agg(F.max(F.struct("updated_at", "repo", "labels")).alias("b")).select(
+        "id", F.col("b.repo").alias("repo"), F.col("b.labels").alias("latest_labels"))
+    seen = (h.select("id", "updated_at", F.explode("labels").alias("label")).where(F.col("label").isNotNull())
+            .groupBy("id", "label").agg(F.min("updated_at").alias("first_seen_at"),
+                                        F.max("updated_at").alias("last_seen_at")))
+    return seen.join(latest, "id").select(
+        "id", "repo", "label", "first_seen_at", "last_seen_at",
+        F.coalesce(F.array_contains("latest_labels", F.col("label")), F.lit(False)).alias("on_latest"))

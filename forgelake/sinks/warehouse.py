@@ -83,6 +83,12 @@ class Warehouse:
         cols = TABLES[table][0].fieldNames() if table in TABLES else QUARANTINE.fieldNames()
         return self.stored(table).select(*cols)
 
+    def register_views(self, prefix: str = "") -> None:
+        """Expose the tables as temporary views (``commits``, ``users``, ...) for SQL."""
+        for name in ("commits", "users", "issues", "daily_issues", "quarantine"):
+            if self.exists(name):
+                self.table(name).createOrReplaceTempView(prefix + name)
+
     def visible_issues(self, with_flag: bool = False) -> DataFrame:
         rows = self.stored("issues")
         fetched_keys = rows.where(F.col("synthetic") == 0).select("id", "updated_at")

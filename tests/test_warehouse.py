@@ -116,3 +116,20 @@ def test_compaction_keeps_rows(spark, wh):
     assert sorted(tuple(r) for r in wh.table("commits").collect()) == before
     again = commit_doc("a", "o/a", 1, 1, "2024-01-01T10:00:00Z")
     assert counts(load_batch(wh, lines_df(spark, [(commit_path("2024-01-01"), W2, again)]), None))["commits"][3] == 0
+
+
+def test_custom_script_loads_once_and_sees_stored_tables(spark, wh):
+    from forgelake.plans.custom_load import COMMITS_SINCE_SCRIPT, load_with_script
+    lines = _commits(spark)
+    assert load_with_script(wh, lines, COMMITS_SINCE_SCRIPT, "commits", {"since": dt.date(2024, 1, 2)}) == 1
+    assert load_with_script(wh, lines, COMMITS_SINCE_SCRIPT, "commits", {"since": dt.date(2024, 1, 1)}) == 1
+    assert load_with_script(wh, lines, COMMITS_SINCE_SCRIPT, "commits", {"since": dt.date(2024, 1, 1)}) == 0
+    # A script may read stored rows: copy every stored commit's committer as a user row.
+    users_script = """
+        SELECT DISTINCT 'login-' || committer_id AS login, committer_id AS id, NULL AS node_id, NULL AS avatar_url,
+               NULL AS url, 'User' AS type, NULL AS user_view_type, 'false' AS site_admin
+        FROM commits WHERE committer_id IS NOT NULL
+    """
+    assert load_with_script(wh, lines, users_script, "users") == 2
+    with pytest.raises(ValueError, match="lacks columns"):
+        load_with_script(wh, lines, "SELECT 1 AS sha", "commits")
