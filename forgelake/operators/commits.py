@@ -55,11 +55,16 @@ def commit_rows(lines: DataFrame) -> DataFrame:
     return commits_from_good(good_commits(lines))
 
 
-def commits_from_good(good: DataFrame) -> DataFrame:
-    """``commit_rows`` over already parsed good lines."""
+def commits_from_good(good: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """``commit_rows`` over already parsed good lines.
+
+    ``columns`` narrows the result (``sha`` is always kept): the winning row is
+    chosen inside one aggregate, whose struct Catalyst cannot prune afterwards,
+    so a job that needs few columns says so here and shuffles only those.
+    """
+    keep = [c for c in (columns or COMMIT_COLUMNS) if c != "sha"]
     rows = commit_fields(good)
-    return pick_first(rows, ["sha"], ["written_at", "repo", "doc"],
-                      ["node_id", "author_id", "created_at", "repo", "committer_id"]).select(*COMMIT_COLUMNS)
+    return pick_first(rows, ["sha"], ["written_at", "repo", "doc"], keep).select("sha", *keep)
 
 
 def account_occurrences(parsed: DataFrame) -> DataFrame:
@@ -89,11 +94,12 @@ def user_rows(lines: DataFrame) -> DataFrame:
     return users_from_good(good_commits(lines))
 
 
-def users_from_good(good: DataFrame) -> DataFrame:
-    """``user_rows`` over already parsed good lines."""
+def users_from_good(good: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """``user_rows`` over already parsed good lines; ``columns`` narrows the result (``id`` is kept)."""
     occ = account_occurrences(good)
-    payload = [c for c in USER_COLUMNS if c != "id"]
-    return pick_first(occ, ["id"], ["written_at", "path", "login"], payload).select(*USER_COLUMNS)
+    keep = [c for c in (columns or USER_COLUMNS) if c != "id"]
+    picked = pick_first(occ, ["id"], ["written_at", "path", "login"], keep)
+    return picked.select("id", *keep) if columns else picked.select(*USER_COLUMNS)
 
 
 def committer_day(parsed: DataFrame) -> Column:

@@ -17,7 +17,8 @@ def _good(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _commits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return commits_from_good(_good(spark, tables_dir))
+    """Loaded commits narrowed to the columns the author reports read."""
+    return commits_from_good(_good(spark, tables_dir), ["sha", "repo", "author_id", "created_at"])
 
 
 def daily_repo_commit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

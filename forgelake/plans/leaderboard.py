@@ -51,8 +51,10 @@ def materialize(df: DataFrame, name: str, as_table: bool = False, path: str | No
 
 
 def _commits_and_users(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Loaded commits and users, narrowed to what the leaderboard reports read."""
     good = parse_commits(commit_lines(spark, tables_dir)).where(F.col("reason").isNull())
-    return commits_from_good(good), users_from_good(good)
+    return (commits_from_good(good, ["sha", "repo", "committer_id", "created_at"]),
+            users_from_good(good, ["id", "login", "type"]))
 
 
 def top_committers_all_time(spark: SparkSession, tables_dir: str, as_table: bool = False,
