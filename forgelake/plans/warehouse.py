@@ -72,8 +72,11 @@ def load_batch(wh: Warehouse, commit_src: DataFrame | None, issue_src: DataFrame
         q = bad_lines(pi, "issue")
         quarantine = q if quarantine is None else quarantine.unionByName(q)
     if quarantine is not None:
-        stored_q = wh.stored("quarantine")
-        parts["quarantine"] = quarantine.join(stored_q, list(STORED["quarantine"].fieldNames()), "left_anti")
+        if wh.is_empty("quarantine"):
+            parts["quarantine"] = quarantine
+        else:
+            stored_q = wh.stored("quarantine")
+            parts["quarantine"] = quarantine.join(stored_q, list(STORED["quarantine"].fieldNames()), "left_anti")
     done = {t for t in parts if wh.published(load_id, t)}
     parts = {t: df for t, df in parts.items() if t not in done}
     try:

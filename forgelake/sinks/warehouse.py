@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from forgelake.operators.keyed import new_keys, require_keys
 from forgelake.schemas import QUARANTINE, TABLES
-from forgelake.sinks.files import mkdirs, path_exists, rename
+from forgelake.sinks.files import list_names, mkdirs, path_exists, rename
 
 LOAD_ID = "load_id"
 
@@ -106,8 +106,14 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(path)
 
     # -- loading ------------------------------------------------------------------
+    def is_empty(self, table: str) -> bool:
+        """True when no load has added rows to ``table`` (a listing, no Spark job)."""
+        return not any(n.startswith(f"{LOAD_ID}=") for n in list_names(self.spark, self.path(table)))
+
     def new_rows(self, table: str, batch: DataFrame) -> DataFrame:
         """Rows of ``batch`` (one per key) that the table does not hold yet."""
+        if self.is_empty(table):
+            return batch
         keys = KEYS[table]
         if table != "issues":
             return new_keys(batch, self.stored(table), keys)
