@@ -26,11 +26,19 @@ from forgelake.sources.forge_api import register
 DEFAULT_DAYS = 3
 
 
-def window(until: dt.datetime | None = None, num_days: int = DEFAULT_DAYS,
-           since: dt.datetime | None = None) -> tuple[str, str]:
-    """``(since, until)`` as ISO text; a ``num_days`` window ends at ``until`` (default: now)."""
+def window(since: dt.datetime | None = None, until: dt.datetime | None = None,
+           num_days: int = DEFAULT_DAYS) -> tuple[str, str]:
+    """``(since, until)`` as ISO text for the API.
+
+    A non-zero ``num_days`` sets the window to the ``num_days`` days before
+    ``until`` (default: now) and overrides ``since``; with ``num_days=0`` the given
+    ``since`` and ``until`` are used as they are.
+    """
     until = until or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    since = since or (until - dt.timedelta(days=num_days))
+    if num_days:
+        since = until - dt.timedelta(days=num_days)
+    if since is None:
+        raise ValueError("give since, or a non-zero num_days")
     return since.strftime("%Y-%m-%dT%H:%M:%SZ"), until.strftime("%Y-%m-%dT%H:%M:%SZ")
 
 
