@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from forgelake.operators.issues import parse_issues
 from forgelake.operators.repos import repo_list_keys as repo_keys
 from forgelake.operators.repos import repository_catalog as catalog
 from forgelake.session import new_run_dir
-from forgelake.sinks.files import swap_in
+from forgelake.sinks.files import remove_own, swap_in
 from forgelake.sinks.raw_zone import write_daily_jsonl, write_jsonl
 from forgelake.sources.raw_zone import read_daily_jsonl
 from forgelake.sources.lines import commit_lines, issue_lines, repo_lines, repo_list
@@ -159,13 +160,13 @@ def seeded_split(rows: DataFrame, identity: list[str], portion: float, seed: int
     """
     key = F.md5(F.concat_ws("\u0001", F.lit(str(seed)), *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000"))
                                                            for c in identity]))
-    others = [c for c in rows.columns]
+    others = list(rows.columns)
     groups = rows.withColumn("__key", key).groupBy("__key").agg(
         F.count("*").alias("__c"), F.first(F.struct(*others)).alias("__r"))
     groups = groups.withColumn("__bucket", F.substring("__key", 1, SPLIT_BUCKET_HEX))
     buckets = groups.groupBy("__bucket").agg(F.sum("__c").alias("__bn"))
     total = buckets.agg(F.sum("__bn")).first()[0] or 0
-    cut = int(portion * total)
+    cut = math.floor(portion * total + 1e-9)
     w = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.withColumn("__before", F.coalesce(F.sum("__bn").over(w), F.lit(0)))
     g = groups.join(buckets, "__bucket")
@@ -214,6 +215,7 @@ def train_test_split_export(spark: SparkSession, tables_dir: str, portion: float
     train.write.options(**options).csv(f"{folder}/train")
     test.write.options(**options).csv(f"{folder}/test")
     swap_in(spark, folder, dest)
+    remove_own(spark, staged)
     schema = T.StructType([T.StructField(k, T.StringType()) for k in EXPORT_KEYS])
     test_schema = T.StructType([f for f in schema.fields if f.name != target])
     tr = spark.read.options(**options).schema(schema).csv(f"{dest}/train")

@@ -55,7 +55,7 @@ def test_error_percentiles_empty_is_null(spark):
     assert (row.p10, row.p50, row.p90) == (None, None, None)
 
 
-@pytest.mark.parametrize("n,portion,train", [(11, 0.8, 8), (10, 0.7, 7), (1, 0.8, 0), (250, 0.8, 200)])
+@pytest.mark.parametrize("n,portion,train", [(11, 0.8, 8), (10, 0.7, 7), (1, 0.8, 0), (250, 0.8, 200), (100, 0.29, 29)])
 def test_seeded_split_sizes(spark, n, portion, train):
     df = spark.createDataFrame([(f"row{i}",) for i in range(n)], "doc string")
     out = seeded_split(df, ["doc"], portion, seed=7).collect()
