@@ -45,8 +45,8 @@ def window(since: dt.datetime | None = None, until: dt.datetime | None = None,
 def fetch(spark: SparkSession, repo_list: DataFrame, kind: str, since: str | None = None,
           until: str | None = None, **options: str) -> DataFrame:
     """Fetched documents of ``kind`` for every repository named in ``repo_list`` lines."""
+    ship_package(spark)  # before registering: the source keeps the worker environment it was registered with
     register(spark)
-    ship_package(spark)
     keys = [r.full_name for r in repo_list_keys(repo_list).orderBy("full_name").collect()]
     reader = spark.read.format("forge_api").option("kind", kind).option("repos", ",".join(keys))
     for key, value in {"since": since, "until": until, **options}.items():

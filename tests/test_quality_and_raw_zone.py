@@ -90,7 +90,9 @@ def canned_transport(options):
 
 
 def _read(spark, kind, repos, **options):
+    from forgelake.session import ship_package
     from forgelake.sources.forge_api import register
+    ship_package(spark)
     register(spark)
     reader = (spark.read.format("forge_api").option("kind", kind).option("repos", repos)
               .option("transport", "tests.test_quality_and_raw_zone:canned_transport")
