@@ -131,3 +131,26 @@ def test_collector_layout_reads_as_lines(spark, tmp_path):
     assert [p for p, _ in got] == ["commits/2024/01/01/data.json"] * 2 + ["commits/None/data.json"]
     assert lines.where("written_at is null").count() == 0
     assert commit_batch_report(lines).where("success").count() == 5
+
+
+def test_flatten_expands_structs_and_keeps_arrays(spark):
+    from forgelake.plans.raw_zone import flatten
+    df = spark.createDataFrame([((1, ("x", 2)), [1, 2], "s")], "a struct<b:int, c:struct<d:string, e:int>>, f array<int>, g string")
+    out = flatten(df)
+    assert out.columns == ["a.b", "a.c.d", "a.c.e", "f", "g"]
+    assert tuple(out.first()) == (1, "x", 2, [1, 2], "s")
+
+
+def test_inferred_scan_stacks_files_by_column_name(spark):
+    from forgelake.plans.raw_zone import commit_day, flatten
+    from forgelake.sinks.raw_zone import write_daily_jsonl
+    a = commit_doc("a", "o/a", 1, 1, "2024-01-01T10:00:00Z")
+    b = commit_doc("b", "o/a", 1, 1, "2024-01-02T10:00:00Z", with_parents=False)
+    zone = f"{new_run_dir(spark, 'infer')}/commits"
+    write_daily_jsonl(lines_df(spark, [("x", W, a), ("x", W, b), ("x", W, '{"sha": "cut')]).select(
+        "doc", commit_day().alias("day")), zone)
+    out = flatten(spark.read.option("mode", "PERMISSIVE").json(zone).drop("year", "month", "day"))
+    rows = {r["sha"]: r for r in out.collect()}
+    assert "commit.committer.date" in out.columns and "_corrupt_record" in out.columns
+    assert rows["b"]["parents"] is None and rows["a"]["parents"] is not None
+    assert rows[None]["_corrupt_record"] == '{"sha": "cut'
