@@ -3,6 +3,7 @@
 Layout below a warehouse ``root``::
 
     <root>/<table>/load_id=<id>/part-*.parquet   one folder per load that added rows
+    <root>/daily_issues/date=<d>/load_id=<id>/     snapshots: one folder per date, then per load
     <root>/_staging/<id>/<table>/                 new rows of a load before publishing
     <root>/_dropped/<table>-<id>/                 tables set aside by ``init``
 
@@ -29,7 +30,7 @@ from pyspark.sql import types as T
 
 from forgelake.operators.keyed import new_keys, require_keys
 from forgelake.schemas import QUARANTINE, TABLES
-from forgelake.sinks.files import list_names, mkdirs, path_exists, rename
+from forgelake.sinks.files import list_names, mkdirs, path_exists, rename, write_text_file
 
 LOAD_ID = "load_id"
 
@@ -38,6 +39,8 @@ STORED = {name: schema for name, (schema, _) in TABLES.items()}
 STORED["issues"] = T.StructType(STORED["issues"].fields + [T.StructField("synthetic", T.IntegerType())])
 STORED["quarantine"] = QUARANTINE
 KEYS = {name: keys for name, (_, keys) in TABLES.items()}
+#: Tables partitioned by a column before the load folders, so whole values can be replaced.
+DATED = {"daily_issues": "date"}
 
 
 class Warehouse:
@@ -100,6 +103,10 @@ class Warehouse:
     def load_rows(self, table: str, load_id: str) -> DataFrame:
         """Rows one load added to ``table``."""
         schema = STORED[table]
+        if table in DATED:
+            pattern = f"{self.path(table)}/{DATED[table]}=*/{LOAD_ID}={load_id}"
+            return (self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(pattern)
+                    .select(*schema.fieldNames()))
         path = f"{self.path(table)}/{LOAD_ID}={load_id}"
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
@@ -108,7 +115,8 @@ class Warehouse:
     # -- loading ------------------------------------------------------------------
     def is_empty(self, table: str) -> bool:
         """True when no load has added rows to ``table`` (a listing, no Spark job)."""
-        return not any(n.startswith(f"{LOAD_ID}=") for n in list_names(self.spark, self.path(table)))
+        prefix = f"{DATED[table]}=" if table in DATED else f"{LOAD_ID}="
+        return not any(n.startswith(prefix) for n in list_names(self.spark, self.path(table)))
 
     def new_rows(self, table: str, batch: DataFrame) -> DataFrame:
         """Rows of ``batch`` (one per key) that the table does not hold yet."""
@@ -134,21 +142,44 @@ class Warehouse:
             path = f"{self.root}/_staging/{load_id}-{attempt}/{table}"
             # Rows are counted while they are written (no second read of the staged copy).
             seen = Observation(f"staged_{table}_{attempt}")
-            (df.select(*STORED[table].fieldNames()).observe(seen, F.count(F.lit(1)).alias("rows"))
-             .write.mode("errorifexists").parquet(path))
+            rows = df.select(*STORED[table].fieldNames())
+            if table in DATED:
+                # Cluster by the partition value (and a key hash, so a large value still
+                # spreads over tasks) so each value gets a few files, not one per task.
+                rows = rows.repartitionByRange(DATED[table], F.xxhash64(*KEYS[table]))
+            writer = rows.observe(seen, F.count(F.lit(1)).alias("rows")).write
+            if table in DATED:
+                writer = writer.partitionBy(DATED[table])
+            writer.mode("errorifexists").parquet(path)
             self._staged[(load_id, table)] = path
             counts[table] = int(seen.get["rows"])
         return counts
 
     def published(self, load_id: str, table: str) -> bool:
         """Whether a load with this id already added its rows to ``table``."""
+        if table in DATED:
+            return path_exists(self.spark, f"{self.path(table)}/_{LOAD_ID}={load_id}")
         return path_exists(self.spark, f"{self.path(table)}/{LOAD_ID}={load_id}")
 
-    def publish(self, load_id: str, tables) -> None:
-        """Move staged rows into their tables, one rename per table."""
+    def publish(self, load_id: str, tables, replace: bool = False) -> None:
+        """Move staged rows into their tables: one rename per table, or per value of a dated table.
+
+        With ``replace`` (dated tables only) each staged value's stored folder is
+        set aside first, so those values hold only the new rows afterwards.
+        """
         for table in tables:
             src = self._staged.pop((load_id, table))
-            rename(self.spark, src, f"{self.path(table)}/{LOAD_ID}={load_id}")
+            if table not in DATED:
+                rename(self.spark, src, f"{self.path(table)}/{LOAD_ID}={load_id}")
+                continue
+            for name in list_names(self.spark, src):
+                if "=" not in name:
+                    continue
+                target = f"{self.path(table)}/{name}"
+                if replace and path_exists(self.spark, target):
+                    rename(self.spark, target, f"{self.root}/_dropped/{table}-{load_id}/{name}")
+                rename(self.spark, f"{src}/{name}", f"{target}/{LOAD_ID}={load_id}")
+            write_text_file(self.spark, f"{self.path(table)}/_{LOAD_ID}={load_id}", load_id)
 
     def insert_new(self, table: str, batch: DataFrame, load_id: str | None = None) -> int:
         """Append the rows of ``batch`` whose key is not stored; returns how many."""
@@ -158,22 +189,16 @@ class Warehouse:
         return counts[table]
 
     def replace_dates(self, batch: DataFrame, load_id: str | None = None) -> int:
-        """Replace every stored ``daily_issues`` row of the dates in ``batch``.
+        """Replace the stored ``daily_issues`` rows of exactly the dates in ``batch``.
 
-        The stored folders are rewritten without those dates (into a new load folder)
-        and the old folders set aside, so a reader sees either the old or the new set.
+        The new rows are staged partitioned by date; then, date by date, the stored
+        date folder is set aside and the staged one moved in.  Other dates are not
+        touched, and nothing is deleted.
         """
         load_id = load_id or new_load_id()
-        dates = batch.select("date").distinct()
-        kept = self.stored("daily_issues").join(dates, "date", "left_anti")
-        staging = f"{self.root}/_staging/{load_id}-{uuid.uuid4().hex[:8]}/daily_issues"
-        kept.unionByName(batch.select(*STORED["daily_issues"].fieldNames())) \
-            .select(*STORED["daily_issues"].fieldNames()).write.mode("errorifexists").parquet(staging)
-        n = batch.count()
-        rename(self.spark, self.path("daily_issues"), f"{self.root}/_dropped/daily_issues-{load_id}")
-        mkdirs(self.spark, self.path("daily_issues"))
-        rename(self.spark, staging, f"{self.path('daily_issues')}/{LOAD_ID}={load_id}")
-        return n
+        counts = self.stage(load_id, {"daily_issues": batch})
+        self.publish(load_id, ["daily_issues"], replace=True)
+        return counts["daily_issues"]
 
 
 def compact(wh: "Warehouse", table: str, files: int | None = None) -> str:
@@ -191,9 +216,18 @@ def compact(wh: "Warehouse", table: str, files: int | None = None) -> str:
     n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = KEYS.get(table, [])
     rows = wh.stored(table)
-    rows = rows.repartition(n, *keys) if keys else rows.repartition(n)
     fresh = f"{wh.root}/_staging/{load_id}/{table}"
-    rows.write.mode("errorifexists").parquet(f"{fresh}/{LOAD_ID}={load_id}")
+    if table in DATED:
+        col = DATED[table]
+        written = f"{wh.root}/_staging/{load_id}/written"
+        rows.repartitionByRange(n, col, F.xxhash64(*keys)).write.partitionBy(col).parquet(written)
+        mkdirs(spark, fresh)
+        for name in list_names(spark, written):
+            if "=" in name:
+                rename(spark, f"{written}/{name}", f"{fresh}/{name}/{LOAD_ID}={load_id}")
+    else:
+        rows = rows.repartition(n, *keys) if keys else rows.repartition(n)
+        rows.write.mode("errorifexists").parquet(f"{fresh}/{LOAD_ID}={load_id}")
     swap_in(spark, fresh, wh.path(table))
     return load_id
 

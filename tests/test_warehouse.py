@@ -133,3 +133,20 @@ def test_custom_script_loads_once_and_sees_stored_tables(spark, wh):
     assert load_with_script(wh, lines, users_script, "users") == 2
     with pytest.raises(ValueError, match="lacks columns"):
         load_with_script(wh, lines, "SELECT 1 AS sha", "commits")
+
+
+def test_replacing_dates_touches_only_those_dates(spark, wh):
+    from forgelake.sinks.files import list_names
+    from forgelake.sinks.warehouse import compact
+    early = issue_doc(9, "open", "2024-01-01T10:00:00Z", "2024-01-01T10:00:00Z")
+    late = issue_doc(9, "closed", "2024-01-01T10:00:00Z", "2024-01-05T10:00:00Z", closed="2024-01-05T10:00:00Z")
+    load_batch(wh, None, lines_df(spark, [(issue_path("2024-01-01"), W1, early)]))
+    wh.insert_new("daily_issues", snapshots(wh.table("issues"), dt.date(2024, 1, 2), dt.date(2024, 1, 8)))
+    before = sorted(list_names(spark, wh.path("daily_issues")))
+    assert [n for n in before if n.startswith("date=")] == [f"date=2024-01-0{d}" for d in range(2, 9)]
+    load_batch(wh, None, lines_df(spark, [(issue_path("2024-01-05"), W2, late)]))
+    wh.replace_dates(snapshots(wh.table("issues"), dt.date(2024, 1, 6), dt.date(2024, 1, 8)))
+    got = {(r.date.day, r.state) for r in wh.table("daily_issues").collect()}
+    assert got == {(2, "open"), (3, "open"), (4, "open"), (5, "open"), (6, "closed"), (7, "closed"), (8, "closed")}
+    compact(wh, "daily_issues", files=2)
+    assert {(r.date.day, r.state) for r in wh.table("daily_issues").collect()} == got
