@@ -47,3 +47,33 @@ def test_window_spans_num_days(num_days, until):
 def test_window_without_days_keeps_given_dates():
     assert window(dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), num_days=0) == (
         "2024-01-01T00:00:00Z", "2024-02-01T00:00:00Z")
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 4), st.integers(0, 10 * 24 * 4), st.sampled_from(["open", "closed"])),
+                min_size=1, max_size=25))
+def test_snapshots_equal_latest_revision_per_date(spark, revisions):
+    """Random revision times on a 15-minute grid (so many fall exactly on midnight)."""
+    from forgelake.operators.issues import snapshots
+    base = dt.datetime(2024, 1, 1)
+    rows = {}
+    for issue, quarter, state in revisions:
+        ts = base + dt.timedelta(minutes=15 * quarter)
+        rows[(str(issue), ts)] = state
+    df = spark.createDataFrame(
+        [(i, 1, s, base, t, None, "o/a") for (i, t), s in rows.items()],
+        "id string, number bigint, state string, created_at timestamp_ntz, updated_at timestamp_ntz, "
+        "closed_at timestamp_ntz, repo string")
+    start, end = dt.date(2024, 1, 1), dt.date(2024, 1, 12)
+    fast = {(r.id, r.date, r.updated_at, r.state) for r in snapshots(df, start, end).collect()}
+    slow = set()
+    day = start
+    while day <= end:
+        cutoff = dt.datetime.combine(day, dt.time())
+        latest = {}
+        for (i, t), s in rows.items():
+            if t <= cutoff and (i not in latest or t > latest[i][0]):
+                latest[i] = (t, s)
+        slow |= {(i, day, t, s) for i, (t, s) in latest.items()}
+        day += dt.timedelta(days=1)
+    assert fast == slow
