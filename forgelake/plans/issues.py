@@ -57,15 +57,13 @@ def backfill_issue_snapshots(spark: SparkSession, tables_dir: str, start: dt.dat
                              end: dt.date = TODAY) -> DataFrame:
     """Every day's snapshot in one pass, written partitioned by ``date``.
 
-    The write is range-partitioned on ``date`` then a hash of the issue id, so
-    each task writes a few date folders instead of every task writing a file
-    into every date, and a date with more rows than one task should hold is
-    split over several tasks.
+    The rows are rebalanced on ``date`` before the write: each task writes a few
+    date folders instead of every task writing a file into every date, and
+    adaptive execution splits a date with more rows than one task should hold.
     """
     out = new_run_dir(spark, "backfill")
     snaps = snapshot_range(spark, tables_dir, start, end)
-    (snaps.repartitionByRange("date", F.xxhash64("id")).write.mode("errorifexists")
-     .partitionBy("date").parquet(out))
+    snaps.hint("rebalance", "date").write.mode("errorifexists").partitionBy("date").parquet(out)
     return spark.read.parquet(out).select(*SNAPSHOT_COLUMNS)
 
 

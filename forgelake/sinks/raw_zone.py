@@ -1,9 +1,9 @@
 """The raw zone: JSON-lines folders partitioned by ``year=/month=/day=``.
 
 Each line is one document exactly as collected.  Rows without a day go to
-Spark's null partition.  Writes are range-partitioned on the day plus a hash
-of the document, so a day holding a large share of all lines is spread over
-several tasks and files instead of one, and small days still land in one file.
+Spark's null partition.  Writes are rebalanced on the day before writing: a
+day's lines are clustered into few files, and adaptive execution splits a day
+holding a large share of all lines over several tasks.
 """
 
 from __future__ import annotations
@@ -28,10 +28,10 @@ def write_daily_jsonl(docs: DataFrame, destination: str, day: str = "day", parti
     where the previous copy was moved, if there was one.
     """
     spark = docs.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out = (with_day_parts(docs, day)
-           .repartitionByRange(n, "__y", "__m", "__d", F.xxhash64("doc"))
-           .select("doc", F.col("__y").alias("year"), F.col("__m").alias("month"), F.col("__d").alias("day")))
+    days = with_day_parts(docs, day)
+    clustered = (days.repartition(partitions, "__y", "__m", "__d") if partitions
+                 else days.hint("rebalance", "__y", "__m", "__d"))
+    out = clustered.select("doc", F.col("__y").alias("year"), F.col("__m").alias("month"), F.col("__d").alias("day"))
     return replace_on_success(spark, out.write.partitionBy(*PARTS), destination, "text")
 
 

@@ -144,9 +144,9 @@ class Warehouse:
             seen = Observation(f"staged_{table}_{attempt}")
             rows = df.select(*STORED[table].fieldNames())
             if table in DATED:
-                # Cluster by the partition value (and a key hash, so a large value still
-                # spreads over tasks) so each value gets a few files, not one per task.
-                rows = rows.repartitionByRange(DATED[table], F.xxhash64(*KEYS[table]))
+                # Cluster by the partition value so each value gets a few files, not one
+                # per task; adaptive execution splits a value too large for one task.
+                rows = rows.hint("rebalance", DATED[table])
             writer = rows.observe(seen, F.count(F.lit(1)).alias("rows")).write
             if table in DATED:
                 writer = writer.partitionBy(DATED[table])
@@ -213,14 +213,14 @@ def compact(wh: "Warehouse", table: str, files: int | None = None) -> str:
 
     spark = wh.spark
     load_id = f"compacted-{new_load_id()}"
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = KEYS.get(table, [])
+    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = wh.stored(table)
     fresh = f"{wh.root}/_staging/{load_id}/{table}"
     if table in DATED:
         col = DATED[table]
         written = f"{wh.root}/_staging/{load_id}/written"
-        rows.repartitionByRange(n, col, F.xxhash64(*keys)).write.partitionBy(col).parquet(written)
+        rows.hint("rebalance", col).write.partitionBy(col).parquet(written)
         mkdirs(spark, fresh)
         for name in list_names(spark, written):
             if "=" in name:
