@@ -49,8 +49,11 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str,
         pos = F.lit(q) * (F.col("__n") - 1)
         needed.append(F.struct(F.lit(name).alias("q"), F.floor(pos).alias("lo"), F.ceil(pos).alias("hi"),
                                (pos - F.floor(pos)).alias("frac")))
+    wanted = F.array(*needed)
     picks = (
-        ranked.withColumn("__need", F.explode(F.array(*needed)))
+        # Keep only the (at most two per quantile) rows whose rank is needed, then pair them up.
+        ranked.where(F.exists(wanted, lambda s: (s["lo"] == F.col("__rank")) | (s["hi"] == F.col("__rank"))))
+        .withColumn("__need", F.explode(wanted))
         .where((F.col("__rank") == F.col("__need.lo")) | (F.col("__rank") == F.col("__need.hi")))
         .groupBy(*groups, "__n", F.col("__need.q").alias("__q"), F.col("__need.frac").alias("__frac"))
         .agg(F.max(F.when(F.col("__rank") == F.col("__need.lo"), F.col("__v"))).alias("__vlo"),
