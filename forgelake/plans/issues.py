@@ -198,3 +198,34 @@ def issue_label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seen.join(latest, "id").select(
         "id", "repo", "label", "first_seen_at", "last_seen_at",
         F.coalesce(F.array_contains("latest_labels", F.col("label")), F.lit(False)).alias("on_latest"))
+
+
+def snapshot_differences(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """Issue-dates where stored snapshots and snapshots recomputed now disagree.
+
+    ``kind`` is 'stale' (both exist, the revision differs), 'missing' (only the
+    recomputed one exists) or 'extra' (only a stored one exists).  Keyed by
+    ``(id, date)``; a date holding two stored rows is compared by its latest one.
+    """
+    s = stored.groupBy("id", "date").agg(F.max("updated_at").alias("stored_updated_at"))
+    c = current.select("id", "date", F.col("updated_at").alias("current_updated_at"))
+    both = s.join(c, ["id", "date"], "full")
+    kind = (F.when(F.col("stored_updated_at").isNull(), "missing")
+            .when(F.col("current_updated_at").isNull(), "extra")
+            .when(F.col("stored_updated_at") != F.col("current_updated_at"), "stale"))
+    return both.withColumn("kind", kind).where(F.col("kind").isNotNull()).select(
+        "id", "date", "stored_updated_at", "current_updated_at", "kind")
+
+
+def snapshot_consistency_check(spark: SparkSession, tables_dir: str,
+                               boundary: dt.datetime = dt.datetime(2024, 7, 1),
+                               start: dt.date = dt.date(2024, 6, 1), end: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
+    """Snapshot ``start``..``end`` from lines written before ``boundary``, load every line,
+    and list where the stored snapshots differ from ones recomputed from the full history."""
+    wh = Warehouse(spark, new_run_dir(spark, "snapshot-check"))
+    wh.init()
+    lines = issue_lines(spark, tables_dir)
+    load_batch(wh, None, lines.where(F.col("written_at") < instant(boundary)))
+    wh.insert_new("daily_issues", snapshots(wh.table("issues"), start, end))
+    load_batch(wh, None, lines)
+    return snapshot_differences(wh.table("daily_issues"), snapshots(wh.table("issues"), start, end))

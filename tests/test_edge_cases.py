@@ -152,3 +152,16 @@ def test_empty_feature_input_raises(spark):
     empty = lines_df(spark, [])
     with pytest.raises(ValueError):
         require_rows(daily_counts(empty), "features")
+
+
+def test_snapshot_differences_kinds(spark):
+    from forgelake.plans.issues import snapshot_differences
+    d, t = dt.date(2024, 6, 1), dt.datetime
+    stored = spark.createDataFrame(
+        [("1", d, t(2024, 5, 1)), ("1", d, t(2024, 5, 2)), ("2", d, t(2024, 5, 1)), ("3", d, t(2024, 5, 1))],
+        "id string, date date, updated_at timestamp_ntz")
+    current = spark.createDataFrame(
+        [("1", d, t(2024, 5, 2)), ("2", d, t(2024, 5, 20)), ("4", d, t(2024, 5, 1))],
+        "id string, date date, updated_at timestamp_ntz")
+    got = {(r.id, r.kind) for r in snapshot_differences(stored, current).collect()}
+    assert got == {("2", "stale"), ("3", "extra"), ("4", "missing")}
