@@ -66,6 +66,7 @@ def test_renamed_account_keeps_first_login(spark):
 
 def test_bad_lines_are_not_loaded(spark):
     good = commit_doc("g1", "o/a", 1, 1, "2024-01-01T10:00:00Z")
+    # Deliberately damaged lines, made up for the test: an impossible date, cut-off text, a null key.
     bad_date = commit_doc("b1", "o/a", 1, 1, "2024-02-30T25:61:00Z")
     cut = good[:40]
     no_sha = good.replace('"sha": "g1"', '"sha": null')

@@ -29,6 +29,7 @@ def test_null_author_everywhere_still_passes(spark):
 def test_day_without_parents_fails_alone(spark):
     rows = [("commits/2024/01/01/data.json", W, commit_doc("a", "o/a", 1, 1, "2024-01-01T10:00:00Z")),
             ("commits/2024/01/02/data.json", W, commit_doc("b", "o/a", 1, 1, "2024-01-02T10:00:00Z", with_parents=False)),
+            # Cut-off JSON text, made up for the test.
             ("commits/2024/01/03/data.json", W, '{"sha": "cut'),
             ("commits/None/data.json", W, commit_doc("c", "o/a", 1, 1, "2024-01-02T10:00:00Z"))]
     report = commit_batch_report(lines_df(spark, rows))
@@ -55,6 +56,7 @@ def test_empty_repository_file_fails_every_check(spark):
 
 
 def test_daily_zone_round_trip_keeps_every_line(spark):
+    # Repeats, an impossible date, cut-off text and a non-document line, all made up for the test.
     docs = [commit_doc("a", "o/a", 1, 1, "2024-01-01T10:00:00Z"), commit_doc("a", "o/a", 1, 1, "2024-01-01T10:00:00Z"),
             commit_doc("b", "o/a", 1, 1, "2024-02-30T10:00:00Z"), '{"sha": "cut', '{"sha": "nodate"}',
             "line with trailing blanks   "]
@@ -147,6 +149,7 @@ def test_inferred_scan_stacks_files_by_column_name(spark):
     a = commit_doc("a", "o/a", 1, 1, "2024-01-01T10:00:00Z")
     b = commit_doc("b", "o/a", 1, 1, "2024-01-02T10:00:00Z", with_parents=False)
     zone = f"{new_run_dir(spark, 'infer')}/commits"
+    # The third line is cut-off JSON text, made up for the test.
     write_daily_jsonl(lines_df(spark, [("x", W, a), ("x", W, b), ("x", W, '{"sha": "cut')]).select(
         "doc", commit_day().alias("day")), zone)
     out = flatten(spark.read.option("mode", "PERMISSIVE").json(zone).drop("year", "month", "day"))

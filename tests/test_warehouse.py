@@ -24,6 +24,7 @@ def wh(spark):
 
 
 def _commits(spark):
+    """Two made-up commits and one cut-off line (deliberately damaged for the test)."""
     docs = [commit_doc("a", "o/a", 1, 1, "2024-01-01T10:00:00Z"), commit_doc("b", "o/a", 2, 9, "2024-01-02T10:00:00Z")]
     return lines_df(spark, [(commit_path("2024-01-01"), W1, d) for d in docs] + [(commit_path("2024-01-01"), W1, "{cut")])
 
