@@ -23,6 +23,7 @@ readers see the fetched one (fetched revisions beat copies).
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -133,12 +134,18 @@ class Warehouse:
         return unseen.unionByName(upgrades)
 
     def stage(self, load_id: str, parts: dict[str, DataFrame]) -> dict[str, int]:
-        """Write each target's rows to a staging folder unique to this attempt; return counts."""
-        counts = {}
+        """Write each target's rows to a staging folder unique to this attempt; return counts.
+
+        Targets are independent Spark jobs, so they are submitted together from a few
+        threads and share the cluster; any failure is raised after all have finished,
+        and nothing is published by this step.
+        """
         attempt = uuid.uuid4().hex[:8]
         for table, df in parts.items():
             if table in KEYS:
                 require_keys(df, KEYS[table], table)
+
+        def write(table: str, df: DataFrame) -> int:
             path = f"{self.root}/_staging/{load_id}-{attempt}/{table}"
             # Rows are counted while they are written (no second read of the staged copy).
             seen = Observation(f"staged_{table}_{attempt}")
@@ -152,8 +159,11 @@ class Warehouse:
                 writer = writer.partitionBy(DATED[table])
             writer.mode("errorifexists").parquet(path)
             self._staged[(load_id, table)] = path
-            counts[table] = int(seen.get["rows"])
-        return counts
+            return int(seen.get["rows"])
+
+        with ThreadPoolExecutor(max_workers=max(1, min(4, len(parts)))) as pool:
+            futures = {table: pool.submit(write, table, df) for table, df in parts.items()}
+        return {table: f.result() for table, f in futures.items()}
 
     def published(self, load_id: str, table: str) -> bool:
         """Whether a load with this id already added its rows to ``table``."""
