@@ -224,13 +224,16 @@ def init_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _fresh_warehouse(spark, "init")
     load_batch(wh, commit_lines(spark, tables_dir), issue_lines(spark, tables_dir))
     names = ["commits", "users", "issues", "daily_issues"]
-    before = {t: wh.table(t).count() for t in names}
-    wh.init()
+    dropped = wh.init()
     from forgelake.schemas import TABLES
-    parts = [wh.table(t).agg(F.count("*").alias("rows_after")).select(
-        F.lit(t).alias("table"), F.lit(", ".join(TABLES[t][1])).alias("key"),
-        F.lit(before[t]).cast("bigint").alias("rows_before"), "rows_after")
-        for t in names]
+    def tagged(df: DataFrame, before: int) -> DataFrame:
+        return df.select(F.lit(before).alias("b"), F.lit(1 - before).alias("a"))
+
+    parts = [tagged(wh.read_folder(t, dropped[t]), 1).unionByName(tagged(wh.table(t), 0))
+             .agg(F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("rows_before"),
+                  F.coalesce(F.sum("a"), F.lit(0)).cast("bigint").alias("rows_after"))
+             .select(F.lit(t).alias("table"), F.lit(", ".join(TABLES[t][1])).alias("key"), "rows_before", "rows_after")
+             for t in names]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -59,13 +59,25 @@ class Warehouse:
         return path_exists(self.spark, self.path(table))
 
     # -- definition ---------------------------------------------------------------
-    def init(self, tables=("commits", "users", "issues", "daily_issues", "quarantine")) -> None:
-        """Drop and recreate tables.  Dropped data is set aside, not deleted."""
+    def init(self, tables=("commits", "users", "issues", "daily_issues", "quarantine")) -> dict[str, str]:
+        """Drop and recreate tables.  Dropped data is set aside, not deleted.
+
+        Returns, per table that existed, the folder its previous rows were moved to.
+        """
         token = uuid.uuid4().hex[:12]
+        dropped = {}
         for t in tables:
             if self.exists(t):
-                rename(self.spark, self.path(t), f"{self.root}/_dropped/{t}-{token}")
+                dropped[t] = f"{self.root}/_dropped/{t}-{token}"
+                rename(self.spark, self.path(t), dropped[t])
             mkdirs(self.spark, self.path(t))
+        return dropped
+
+    def read_folder(self, table: str, folder: str) -> DataFrame:
+        """Rows of ``table`` stored in ``folder`` (for example a copy set aside by ``init``)."""
+        schema = STORED[table]
+        df = self.spark.read.schema(schema).option("basePath", folder).parquet(folder)
+        return df.select(*schema.fieldNames())
 
     def ensure(self, tables=("commits", "users", "issues", "daily_issues", "quarantine")) -> None:
         """Create missing tables, keep existing ones."""
