@@ -20,7 +20,7 @@ from forgelake.operators.commits import commits_from_good, parse_commits, users_
 from forgelake.operators.issues import issues_from_good, parse_issues
 from forgelake.operators.quarantine import bad_lines
 from forgelake.session import new_run_dir
-from forgelake.sinks.files import path_exists
+from forgelake.sinks.files import path_exists, remove_own
 from forgelake.sinks.warehouse import STORED, Warehouse, new_load_id
 from forgelake.sources.lines import commit_lines, issue_lines
 
@@ -195,11 +195,13 @@ def resume(wh: Warehouse, commit_src: DataFrame, issue_src: DataFrame,
     pending = spark.read.parquet(pending_dir)
     n = pending.count()
     if n == 0:
+        remove_own(spark, pending_dir)
         return 0
     sel = pending.select(F.col("run_date").alias("__run"))
     load_batch(wh, cl.join(sel, "__run", "left_semi").drop("__run"),
                il.join(sel, "__run", "left_semi").drop("__run"))
     pending.write.mode("append").parquet(progress_path)
+    remove_own(spark, pending_dir)  # written by this call; its runs are now recorded in the progress table
     return n
 
 
