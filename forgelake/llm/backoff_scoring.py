@@ -54,6 +54,11 @@ def from_planes(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
+def _listed(values: pa.Array) -> pa.ListArray:
+    """One row that holds all values."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
 @dataclass
 class Block:
     """Texts as numbers into ``words``, the sorted hashes of all their tokens, each text closed by an end token."""
@@ -171,7 +176,8 @@ def store_blocks(documents: DataFrame, folder: str) -> DataFrame:
                 block = make_block([t for _, _, t in slices(text)])
                 keys = block.keys()[0]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([uuid.uuid4().int >> 65]), pa.array([batch.column(0)[first:end]]), pa.array([trained]), pa.array([block.counts]), pa.array([len(keys)]),
+                    pa.array([uuid.uuid4().int >> 65]), _listed(batch.column(0)[first:end]), _listed(pa.array(trained)),
+                    _listed(pa.array(block.counts)), pa.array([len(keys)]),
                     pa.array([planes(block.words)]), pa.array([planes(block.tokens)])],
                     ["block", "ids", "trained", "counts", "n_keys", "words", "tokens"])
 
