@@ -20,7 +20,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forgelake.llm.words import SPACED, slices, split_words
+from forgelake.llm.words import SPACED, Text, slices, split_words
 from forgelake.session import new_run_dir, ship_package
 
 MAGIC = b"PACKIDS1"
@@ -154,11 +154,23 @@ def _ragged(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return counts, np.fromiter((i for x in ids for i in x), np.uint32, int(counts.sum()))
 
 
+#: A worker process runs many tasks; what it knows of one tokenizer's words stays for the next.
+_held: dict[tuple[str, bool], KnownWords] = {}
+
+
+def _known(tokenizer: Tokenizer, how: Encoding) -> KnownWords:
+    key = how.path, tokenizer.encode_special_tokens
+    if key not in _held:
+        _held.clear()
+        _held[key] = KnownWords(tokenizer)
+    return _held[key]
+
+
 def encode(column: pa.Array, tokenizer: Tokenizer, how: Encoding) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Encode a column piece by piece: (first row, end row, ids per row, ids), end ids included."""
     for first, end, piece in slices(column, PIECE_BYTES):
         if how.by_word:
-            counts, ids = _encode_words(piece, tokenizer)
+            counts, ids = _encode_words(piece, _known(tokenizer, how))
         else:
             found = tokenizer.encode_batch_fast([t or "" for t in column[first:end].to_pylist()], add_special_tokens=False)
             counts, ids = _ragged([e.ids for e in found])
@@ -167,7 +179,39 @@ def encode(column: pa.Array, tokenizer: Tokenizer, how: Encoding) -> Iterator[tu
         yield first, end, counts + 1, closed
 
 
-def _encode_words(piece, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+class KnownWords:
+    """Ids of words met before, by the words' hashes; emptied when it holds ``most`` words."""
+
+    def __init__(self, tokenizer: Tokenizer, most: int = 3_000_000):
+        self.tokenizer, self.most = tokenizer, most
+        self.clear()
+
+    def clear(self) -> None:
+        self.hashes, self.starts, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def look_up(self, hashes: np.ndarray, words: Callable[[np.ndarray], list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the ids of ascending hashes start, how many each has, and all ids; ``words`` gives the new words' texts."""
+        if len(self.hashes) > self.most:
+            self.clear()
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.flatnonzero((at == len(self.hashes)) | (np.append(self.hashes, np.uint64(0))[at] != hashes))
+        texts = words(new)
+        sizes, found = [np.zeros(0, np.int64)], [self.ids]
+        for k in range(0, len(texts), 10_000):
+            n, ids = _ragged([e.ids for e in self.tokenizer.encode_batch_fast(texts[k : k + 10_000], add_special_tokens=False)])
+            sizes.append(n)
+            found.append(ids)
+        lengths = np.concatenate(sizes)
+        starts = np.cumsum(lengths) - lengths + len(self.ids)
+        self.hashes, self.starts, self.lengths = (
+            np.insert(old, at[new], more) for old, more in ((self.hashes, hashes[new]), (self.starts, starts), (self.lengths, lengths)))
+        self.ids = np.concatenate(found)
+        at = np.searchsorted(self.hashes, hashes)
+        return self.starts[at], self.lengths[at], self.ids
+
+
+def _encode_words(piece: Text, known: KnownWords) -> tuple[np.ndarray, np.ndarray]:
     text = pa.LargeStringArray.from_buffers(len(piece), pa.py_buffer(piece.offsets), pa.py_buffer(piece.data))
     parts, at, rows = [], [], []
     for first, _, part in slices(text):
@@ -179,14 +223,8 @@ def _encode_words(piece, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
     hashes, spans = np.concatenate(parts), np.concatenate(at, axis=1)
     distinct, where, which = np.unique(hashes, return_index=True, return_inverse=True)
     data = piece.data.tobytes()
-    known = [data[a:b].decode() for a, b in spans[:, where].T.tolist()]
-    sizes, ids = [], []
-    for k in range(0, len(known), 10_000):
-        n, found = _ragged([e.ids for e in tokenizer.encode_batch_fast(known[k : k + 10_000], add_special_tokens=False)])
-        sizes.append(n)
-        ids.append(found)
-    sizes, ids = np.concatenate(sizes or [np.zeros(0, np.int64)]), np.concatenate(ids or [np.zeros(0, np.uint32)])
-    starts, lengths = (np.cumsum(sizes) - sizes)[which], sizes[which]
+    starts, lengths, ids = known.look_up(distinct, lambda new: [data[a:b].decode() for a, b in spans[:, where[new]].T.tolist()])
+    starts, lengths = starts[which], lengths[which]
     first = np.cumsum(lengths) - lengths
     out = ids[np.repeat(starts - first, lengths) + np.arange(int(lengths.sum()))]
     total = np.concatenate(([0], np.cumsum(lengths)))
