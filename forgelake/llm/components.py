@@ -1,6 +1,6 @@
-"""Connected components of a table of links: a distributed union-find in DataFrame operations.
+"""Links between the members of regions, and connected components of links, in DataFrame operations.
 
-Each round, every node joins its neighbour that comes first in a random order of that
+Components are a distributed union-find.  Each round, every node joins its neighbour that comes first in a random order of that
 round, and links are drawn anew between what the nodes have joined.  Random orders shrink
 long chains as fast as stars, so the rounds grow with the logarithm of the nodes.  A node
 with very many links is met by map-side minima and by joins that Spark can split.
@@ -8,7 +8,9 @@ with very many links is met by map-side minima and by joins that Spark can split
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.session import new_run_dir
@@ -53,5 +55,48 @@ def components(links: DataFrame) -> DataFrame:
     return roots.join(smallest, "root").select("id", "component")
 
 
-def no_links(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "a long, b long")
+def _nearest_labels(links: DataFrame, hops: int = 3) -> DataFrame:
+    """Give each linked node the smallest id within some links.
+
+    Nodes with one label are surely connected, which is all that ``linked_members`` needs; others may be, too.
+    """
+    ends = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    labels = ends.groupBy("a").agg(F.min(F.least("a", "b")).alias("known"))
+    for _ in range(hops - 1):
+        near = labels.select(F.col("a").alias("b"), F.col("known").alias("near"))
+        labels = ends.join(near, "b").groupBy("a").agg(F.min("near").alias("near")).join(labels, "a").select(
+            "a", F.least("near", "known").alias("known"))
+    return labels.select(F.col("a").alias("id"), "known")
+
+
+def linked_members(members: DataFrame, similar: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect whatever pairs of similar members connect, without comparing all pairs.
+
+    ``members`` has region, doc and its size n; ``similar`` keeps the similar ones of some pairs; sizes of
+    similar members differ by at most ``percent``.  Each round compares the members of a region with a few
+    pivots, at most one of each component known so far, and takes the pivots out.  A region is done when
+    its members are in one component.
+    """
+    links: DataFrame | None = None
+    labels, pivots = None, 1
+    while True:
+        label = F.col("doc").alias("label")
+        if labels is not None:
+            members = members.join(labels, members["doc"] == labels["id"], "left")
+            label = F.coalesce("known", "doc").alias("label")
+        members = members.select("region", "doc", "n", label)
+        mixed = members.groupBy("region").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        members = saved(members.join(mixed, "region", "left_semi"))
+        if members.isEmpty():
+            return links if links is not None else members.sparkSession.createDataFrame([], "a long, b long")
+        slot = F.pmod(F.xxhash64("label"), F.lit(pivots))
+        chosen = members.groupBy("region", slot.alias("slot")).agg(F.min(F.struct("label", "doc", "n")).alias("p"))
+        met = chosen.select("region", F.col("p.doc").alias("pivot"), F.col("p.n").alias("pivot_n"), F.col("p.label").alias("pivot_label"))
+        pairs = (members.join(met, "region").where(F.col("label") != F.col("pivot_label"))
+                 .where(100 * F.least("n", "pivot_n") >= percent * F.greatest("n", "pivot_n"))
+                 .select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")).distinct())
+        found = similar(pairs)
+        links = saved(found if links is None else links.unionByName(found))
+        labels = saved(_nearest_labels(links))
+        members = members.drop("label").join(met.select("region", F.col("pivot").alias("doc")), ["region", "doc"], "left_anti")
+        pivots *= 4

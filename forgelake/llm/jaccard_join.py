@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelake.llm.components import components, no_links, saved
+from forgelake.llm.components import components, linked_members, saved
 from forgelake.llm.words import SPACED_LOWER, Text, map_batches, mix, shingles, slices, split_words
 
 #: A shingle is common if it makes up this share of the documents; at most shingles per document / COMMON are.
@@ -150,33 +150,12 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, n: in
 
 def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Columns doc_id, n_shingles and component_id, the smallest id that links of similar sets reach."""
-    spark = documents.sparkSession
     sets = saved(describe_sets(documents, n, percent, common_shingles(documents, n)))
     full = sets.where("doc_id is not null and n_shingles > 0")
     equal = full.groupBy("n_shingles", "print").agg(F.min("doc_id").alias("doc_id"))
     chosen = saved(full.join(equal, ["n_shingles", "print", "doc_id"]).dropDuplicates(["n_shingles", "print", "doc_id"]))
     members = saved(regions(chosen, percent))
-    links, labels, pivots = no_links(spark), None, 1
-    while True:
-        label = F.col("doc").alias("label")
-        if labels is not None:
-            members = members.join(labels, members["doc"] == labels["id"], "left")
-            label = F.coalesce("known", "doc").alias("label")
-        members = members.select("region", "doc", "n", label)
-        mixed = members.groupBy("region").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        members = saved(members.join(mixed, "region", "left_semi"))
-        if members.isEmpty():
-            break
-        slot = F.pmod(F.xxhash64("label"), F.lit(pivots))
-        chosen_ones = members.groupBy("region", slot.alias("slot")).agg(F.min(F.struct("label", "doc", "n")).alias("p"))
-        met = chosen_ones.select("region", F.col("p.doc").alias("pivot"), F.col("p.n").alias("pivot_n"), F.col("p.label").alias("pivot_label"))
-        pairs = (members.join(met, "region").where(F.col("label") != F.col("pivot_label"))
-                 .where(100 * F.least("n", "pivot_n") >= percent * F.greatest("n", "pivot_n"))
-                 .select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")).distinct())
-        links = saved(links.unionByName(similar_pairs(pairs, chosen, documents, n, percent)))
-        labels = saved(_nearest_labels(links))
-        members = members.drop("label").join(met.select("region", F.col("pivot").alias("doc")), ["region", "doc"], "left_anti")
-        pivots *= 4
+    links = linked_members(members, lambda pairs: similar_pairs(pairs, chosen, documents, n, percent), percent)
     first = full.join(equal.withColumnRenamed("doc_id", "first"), ["n_shingles", "print"]).select("doc_id", "n_shingles", "print", "first")
     repeated = first.groupBy("doc_id").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a < b").select("a", "b")
     found = components(links.unionByName(repeated)).select(F.col("id").alias("first"), "component")
@@ -186,20 +165,6 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
-def _nearest_labels(links: DataFrame, hops: int = 3) -> DataFrame:
-    """Give each linked document the smallest id within some links.
-
-    Documents with one label are surely connected, which is all that the rounds need; others may be, too.
-    """
-    ends = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = ends.groupBy("a").agg(F.min(F.least("a", "b")).alias("known"))
-    for _ in range(hops - 1):
-        near = labels.select(F.col("a").alias("b"), F.col("known").alias("near"))
-        labels = ends.join(near, "b").groupBy("a").agg(F.min("near").alias("near")).join(labels, "a").select(
-            "a", F.least("near", "known").alias("known"))
-    return labels.select(F.col("a").alias("id"), "known")
-
-
 def one_of_each(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near duplicates: of each component the one with the smallest id stays."""
     found = near_duplicates(documents, n, percent)
