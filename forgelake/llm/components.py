@@ -1,9 +1,11 @@
 """Links between the members of regions, and connected components of links, in DataFrame operations.
 
-Components are a distributed union-find.  Each round, every node joins its neighbour that comes first in a random order of that
-round, and links are drawn anew between what the nodes have joined.  Random orders shrink
-long chains as fast as stars, so the rounds grow with the logarithm of the nodes.  A node
-with very many links is met by map-side minima and by joins that Spark can split.
+Components are a distributed union-find.  Nodes first take the smallest id within a few
+links, which settles stars and dense groups.  Then, each round, every node joins its
+neighbour that comes first in a random order of that round, and links are drawn anew
+between what the nodes have joined.  Random orders shrink long chains as fast as stars, so
+the rounds grow with the logarithm of the nodes.  A node with very many links is met by
+map-side minima and by joins that Spark can split.
 """
 
 from __future__ import annotations
@@ -39,8 +41,12 @@ def components(links: DataFrame) -> DataFrame:
     Null ends, links of a node to itself and repeated links change nothing.
     """
     links = saved(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct())
-    nodes = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    roots, step = nodes.withColumn("root", F.col("id")), 0
+    near = saved(_nearest_labels(links))
+    roots, step = near.select("id", F.col("known").alias("root")), 0
+    to = near.select(F.col("id").alias("node"), F.col("known").alias("to"))
+    further = near.where("id <> known").join(near.select(F.col("known").alias("id")).distinct(), "id").select(F.col("id").alias("a"), F.col("known").alias("b"))
+    links = saved(_moved(_moved(links, "a", to), "b", to).unionByName(further)
+                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct())
     while not links.isEmpty():
         order = lambda c: F.struct(F.xxhash64(F.lit(step), F.col(c)).alias("rank"), F.col(c).alias("node"))
         ends = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x")).select("x.*")
@@ -97,6 +103,6 @@ def linked_members(members: DataFrame, similar: Callable[[DataFrame], DataFrame]
                  .select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")).distinct())
         found = similar(pairs)
         links = saved(found if links is None else links.unionByName(found))
-        labels = saved(_nearest_labels(links))
+        labels = _nearest_labels(links)
         members = members.drop("label").join(met.select("region", F.col("pivot").alias("doc")), ["region", "doc"], "left_anti")
-        pivots *= 4
+        pivots *= 8
