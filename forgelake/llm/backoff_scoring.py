@@ -174,15 +174,14 @@ def store_blocks(documents: DataFrame, folder: str) -> DataFrame:
                 text = pa.LargeStringArray.from_buffers(len(piece), pa.py_buffer(piece.offsets), pa.py_buffer(piece.data))
                 trained = batch.column(2)[first:end].to_numpy(zero_copy_only=False)
                 block = make_block([t for _, _, t in slices(text)])
-                keys = block.keys()[0]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([uuid.uuid4().int >> 65]), _listed(batch.column(0)[first:end]), _listed(pa.array(trained)),
-                    _listed(pa.array(block.counts)), pa.array([len(keys)]),
+                    _listed(pa.array(block.counts)), pa.array([len(block.tokens)]),
                     pa.array([planes(block.words)]), pa.array([planes(block.tokens)])],
-                    ["block", "ids", "trained", "counts", "n_keys", "words", "tokens"])
+                    ["block", "ids", "trained", "counts", "n_tokens", "words", "tokens"])
 
     documents.select("doc_id", "text", "trained").mapInArrow(
-        number, f"block long, ids array<{kind}>, trained array<boolean>, counts array<long>, n_keys long, words binary, tokens binary"
+        number, f"block long, ids array<{kind}>, trained array<boolean>, counts array<long>, n_tokens long, words binary, tokens binary"
     ).write.parquet(folder)
     return documents.sparkSession.read.parquet(folder)
 
@@ -239,8 +238,8 @@ def score(documents: DataFrame, prior: float = PRIOR) -> DataFrame:
     """
     spark, folder = documents.sparkSession, new_run_dir(documents.sparkSession, "scoring")
     blocks = store_blocks(documents, f"{folder}/blocks")
-    n_keys = blocks.agg(F.coalesce(F.sum("n_keys"), F.lit(0))).first()[0]
-    counted = gather_counts(blocks, max(1, math.ceil(n_keys / RANGE_KEYS)), f"{folder}/counts")
+    n_held = blocks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
+    counted = gather_counts(blocks, max(1, math.ceil(n_held / RANGE_KEYS)), f"{folder}/counts")
     n_tokens, n_types = counted.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_types"), F.lit(0))).first()
 
     def walk(held: pa.Table, counts: pa.Table) -> pa.Table:
