@@ -115,7 +115,7 @@ def describe_sets(documents: DataFrame, n: int, percent: int, common: np.ndarray
 
 def regions(sets: DataFrame, percent: int) -> DataFrame:
     """Members of all regions with two or more: region, doc, n."""
-    members = sets.select(F.explode("pivots").alias("region"), F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n")).distinct()
+    members = sets.select(F.explode("pivots").alias("region"), F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"))
     sizes = members.groupBy("region").agg(F.count("*").alias("held")).where("held > 1")
     ring = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent) * (1 - 1e-9))
     shared = members.join(sizes, "region")
