@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelake.operators.keyed import pick_first
+from forgelake.operators.keyed import pick_first, require_keys
 from forgelake.session import new_run_dir
 from forgelake.sinks.warehouse import KEYS, STORED, Warehouse
 from forgelake.sources.lines import commit_lines
@@ -52,6 +52,8 @@ def load_with_script(wh: Warehouse, lines: DataFrame, script: str, table: str,
                      params: dict | None = None) -> int:
     """Insert the script's rows into ``table`` where their key is new; returns rows inserted.
 
+    A row with a null key is an error, as in every other load.
+
     The warehouse tables are visible to the script as views (``commits``, ``users``,
     ``issues``, ``daily_issues``), so a script may join staged documents with
     stored rows.
@@ -67,7 +69,8 @@ def load_with_script(wh: Warehouse, lines: DataFrame, script: str, table: str,
         result = result.withColumn("synthetic", F.lit(0))
     shaped = result.select(*cols)
     others = [c for c in cols if c not in keys]
-    one_per_key = pick_first(shaped.where(" AND ".join(f"{k} IS NOT NULL" for k in keys)), keys,
+    require_keys(shaped, keys, table)
+    one_per_key = pick_first(shaped, keys,
                              [F.col(c).cast("string") for c in others], others)
     return wh.insert_new(table, one_per_key)
 

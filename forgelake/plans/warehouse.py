@@ -20,7 +20,7 @@ from forgelake.operators.commits import commits_from_good, parse_commits, users_
 from forgelake.operators.issues import issues_from_good, parse_issues
 from forgelake.operators.quarantine import bad_lines
 from forgelake.session import new_run_dir
-from forgelake.sinks.files import path_exists, remove_own
+from forgelake.sinks.files import path_exists
 from forgelake.sinks.warehouse import STORED, Warehouse, new_load_id
 from forgelake.sources.lines import commit_lines, issue_lines
 
@@ -161,59 +161,57 @@ def incremental_commit_load(spark: SparkSession, tables_dir: str,
 
 # -- resumable loads -----------------------------------------------------------------
 
-PROGRESS = T.StructType([T.StructField("run_date", T.DateType()), T.StructField("load_id", T.StringType())])
+PROGRESS = T.StructType([T.StructField("run_date", T.DateType()), T.StructField("lines", T.LongType())])
 
 
 def _run_date(df: DataFrame) -> DataFrame:
     return df.withColumn("__run", utc_day("written_at"))
 
 
+def pending_runs(wh: Warehouse, commit_src: DataFrame, issue_src: DataFrame) -> DataFrame:
+    """Collection runs (UTC days of ``written_at``) with more lines than were loaded: ``run_date, lines``."""
+    spark, path = wh.spark, f"{wh.root}/_progress"
+    done = (spark.read.schema(PROGRESS).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], PROGRESS))
+    loaded = done.groupBy("run_date").agg(F.max("lines").alias("loaded"))
+    days = _run_date(commit_src).select("__run").unionByName(_run_date(issue_src).select("__run"))
+    runs = days.groupBy(F.col("__run").alias("run_date")).agg(F.count("*").alias("lines"))
+    return runs.join(loaded, "run_date", "left").where(F.col("lines") > F.coalesce("loaded", F.lit(0))).select("run_date", "lines")
+
+
 def resume(wh: Warehouse, commit_src: DataFrame, issue_src: DataFrame,
-           stop_after: dt.date | None = None) -> int:
-    """Load every collection run (UTC day of ``written_at``) not loaded yet, in ascending order.
-
-    Progress is a table of loaded run dates next to the warehouse.  Pending runs
-    up to ``stop_after`` are loaded together: winners are decided by the earliest
-    ``written_at`` (and fetched issue revisions replace synthetic copies), so
-    loading consecutive runs in one job gives the same tables as one job per run.
-    The progress rows are appended after the data is published; a crash in
-    between makes the next call reload those runs, which inserts nothing new.
-    Returns the number of runs loaded.
+           stop_after: dt.date | None = None, runs_per_load: int = 1) -> int:
+    """Load every collection run that isn't fully loaded yet, in ascending order.
+
+    Each load is recorded with its runs' line counts as soon as it is published, so a
+    crash repeats one load at most, which inserts nothing new; a run that got lines since
+    is loaded again.  ``runs_per_load`` joins consecutive runs in one load, which gives the
+    same tables with fewer jobs when a long history is loaded.  The list of runs, one row per
+    day, is read by the Spark driver.  Returns the number of runs loaded.
     """
-    spark = wh.spark
-    progress_path = f"{wh.root}/_progress"
-    done = (spark.read.schema(PROGRESS).parquet(progress_path) if path_exists(spark, progress_path)
-            else spark.createDataFrame([], PROGRESS))
-    cl, il = _run_date(commit_src), _run_date(issue_src)
-    runs = cl.select("__run").union(il.select("__run")).distinct().withColumnRenamed("__run", "run_date")
-    pending = runs.join(done.select("run_date"), "run_date", "left_anti")
+    pending = pending_runs(wh, commit_src, issue_src)
     if stop_after is not None:
         pending = pending.where(F.col("run_date") <= F.lit(stop_after))
-    load_id = new_load_id()
-    pending_dir = f"{wh.root}/_pending/{load_id}"
-    pending.withColumn("load_id", F.lit(load_id)).write.parquet(pending_dir)
-    pending = spark.read.parquet(pending_dir)
-    n = pending.count()
-    if n == 0:
-        remove_own(spark, pending_dir)
-        return 0
-    sel = pending.select(F.col("run_date").alias("__run"))
-    load_batch(wh, cl.join(sel, "__run", "left_semi").drop("__run"),
-               il.join(sel, "__run", "left_semi").drop("__run"))
-    pending.write.mode("append").parquet(progress_path)
-    remove_own(spark, pending_dir)  # written by this call; its runs are now recorded in the progress table
-    return n
-
-
-def resume_load(spark: SparkSession, tables_dir: str, stop_after: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
-    """Load run by run, stop after ``stop_after``, restart, and report final row counts."""
+    runs = sorted(pending.collect())
+    for k in range(0, len(runs), runs_per_load):
+        part = runs[k:k + runs_per_load]
+        first, last = part[0].run_date, part[-1].run_date + dt.timedelta(days=1)
+        of_part = ((F.col("written_at") >= instant(dt.datetime.combine(first, dt.time())))
+                   & (F.col("written_at") < instant(dt.datetime.combine(last, dt.time()))))
+        load_batch(wh, commit_src.where(of_part), issue_src.where(of_part))
+        wh.spark.createDataFrame(part, PROGRESS).coalesce(1).write.mode("append").parquet(f"{wh.root}/_progress")
+    return len(runs)
+
+
+def resume_load(spark: SparkSession, tables_dir: str, stop_after: dt.date = dt.date(2024, 3, 31),
+                runs_per_load: int = 100) -> DataFrame:
+    """Load a history in groups of runs, stop after ``stop_after``, restart, and report final row counts."""
     root = new_run_dir(spark, "resume")
     cl, il = commit_lines(spark, tables_dir), issue_lines(spark, tables_dir)
     first = Warehouse(spark, root)
     first.init()
-    resume(first, cl, il, stop_after=stop_after)
+    resume(first, cl, il, stop_after=stop_after, runs_per_load=runs_per_load)
     restarted = Warehouse(spark, root)
-    resume(restarted, cl, il)
+    resume(restarted, cl, il, runs_per_load=runs_per_load)
     return _row_counts(restarted, "rows")
 
 
