@@ -25,7 +25,7 @@ def test_exact_percentiles_match_brute_force_with_a_hot_group(spark, seed):
     rows += [("nulls", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(7)
     got = {r.g: (r.n, r.p50, r.p90) for r in
-           exact_percentiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9}, partitions=5).collect()}
+           exact_percentiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9}).collect()}
     groups = {}
     for g, v in rows:
         if v is not None:
