@@ -25,13 +25,15 @@ def _c(c: Column | str) -> Column:
 
 
 def local_ts(text: Column | str) -> Column:
-    """Text to ``timestamp_ntz`` keeping the written wall time; null when unreadable."""
-    return _c(text).try_cast("timestamp_ntz")
+    """Text to ``timestamp_ntz`` keeping the written wall time; null when unreadable or without a full date."""
+    t = _c(text)
+    return F.when(t.rlike(_DAY_TEXT), t.try_cast("timestamp_ntz"))
 
 
 def utc_ts(text: Column | str) -> Column:
-    """Text to an instant (``timestamp``), honouring the offset; null when unreadable."""
-    return _c(text).try_cast("timestamp")
+    """Text to an instant (``timestamp``), honouring the offset; null when unreadable or without a full date."""
+    t = _c(text)
+    return F.when(t.rlike(_DAY_TEXT), t.try_cast("timestamp"))
 
 
 def readable(text: Column | str) -> Column:

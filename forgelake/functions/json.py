@@ -34,9 +34,14 @@ def with_parsed(df, schema: T.StructType, doc: str = "doc", name: str = "p"):
 
 
 def is_object(parsed: Column | str) -> Column:
-    """True when the parsed document was a JSON object (never null)."""
+    """True when the parsed document was a JSON object (never null).
+
+    The parser also marks an object as corrupt when a field's value doesn't fit the
+    schema; that field alone is null then, so such text is looked at once more.
+    """
     p = F.col(parsed) if isinstance(parsed, str) else parsed
-    return F.coalesce(p.isNotNull() & p.getField(CORRUPT).isNull(), F.lit(False))
+    text = p.getField(CORRUPT)
+    return F.coalesce(p.isNotNull() & (text.isNull() | F.json_object_keys(text).isNotNull()), F.lit(False))
 
 
 def top_level_keys(doc: Column | str) -> Column:

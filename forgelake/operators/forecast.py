@@ -28,7 +28,7 @@ def model_input(df: DataFrame) -> DataFrame:
         F.col("commit_count").cast("double").alias("label"))
 
 
-def forecaster(max_iter: int = 20, learning_rate: float = 0.125, max_depth: int = 4, seed: int = 42) -> Pipeline:
+def forecaster(max_iter: int = 30, learning_rate: float = 0.125, max_depth: int = 5, seed: int = 42) -> Pipeline:
     assembler = VectorAssembler(inputCols=[f"__f_{c}" for c in FEATURES], outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="prediction",
                        maxIter=max_iter, stepSize=learning_rate / 2, maxDepth=max_depth, maxBins=255,

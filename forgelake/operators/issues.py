@@ -58,9 +58,9 @@ def revisions_from_good(good: DataFrame) -> DataFrame:
     p = F.col("p")
     return good.select(
         p.url.alias("url"), p.repository_url.alias("repository_url"), p.id.alias("id"),
-        p.node_id.alias("node_id"), p.number.alias("number"), p.title.alias("title"),
-        label_names(p.labels).alias("labels"), p.state.alias("state"), p.locked.alias("locked"),
-        p.comments.alias("comments"), local_ts(p.created_at).alias("created_at"),
+        p.node_id.alias("node_id"), p.number.try_cast("bigint").alias("number"), p.title.alias("title"),
+        label_names(p.labels).alias("labels"), p.state.alias("state"), p.locked.try_cast("boolean").alias("locked"),
+        p.comments.try_cast("bigint").alias("comments"), local_ts(p.created_at).alias("created_at"),
         local_ts(p.updated_at).alias("updated_at"), local_ts(p.closed_at).alias("closed_at"),
         p.author_association.alias("author_association"), p.repo.alias("repo"),
         "written_at", "doc", "p",

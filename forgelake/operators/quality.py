@@ -42,12 +42,11 @@ def failed(report: DataFrame) -> DataFrame:
 
 
 def raise_on_failures(report: DataFrame, batch_col: str, what: str) -> None:
-    """Raise an error naming the failed batches; the report is checked in full first."""
+    """Raise an error naming all that failed: at most one name per calendar day or check."""
     bad = failed(report).select(batch_col).distinct().orderBy(batch_col)
-    names = [r[0] for r in bad.limit(50).collect()]
+    names = [str(r[0]) for r in bad.collect()]
     if names:
-        total = failed(report).select(batch_col).distinct().count()
-        raise ValueError(f"{what}: {total} batch(es) failed checks, e.g. {', '.join(map(str, names))}")
+        raise ValueError(f"{what}: {len(names)} failed: {', '.join(names)}")
 
 
 def unique_violations(df: DataFrame, cols: Sequence[str]) -> DataFrame:

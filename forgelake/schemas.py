@@ -45,17 +45,18 @@ COMMITTER_DATE_DOC = T.StructType([
 UPDATED_AT_DOC = _struct("updated_at", CORRUPT)
 
 #: The part of an issue document the loads read.
+#: Scalars are read as text and cast, so a count written as ``"3"`` is still a count.
 ISSUE_DOC = T.StructType([
     T.StructField("url", _S),
     T.StructField("repository_url", _S),
     T.StructField("id", _S),
     T.StructField("node_id", _S),
-    T.StructField("number", T.LongType()),
+    T.StructField("number", _S),
     T.StructField("title", _S),
     T.StructField("labels", T.ArrayType(_struct("name"))),
     T.StructField("state", _S),
-    T.StructField("locked", T.BooleanType()),
-    T.StructField("comments", T.LongType()),
+    T.StructField("locked", _S),
+    T.StructField("comments", _S),
     T.StructField("created_at", _S),
     T.StructField("updated_at", _S),
     T.StructField("closed_at", _S),
