@@ -16,7 +16,7 @@ from forgelake.sinks.files import replace_on_success
 from forgelake.sources.lines import commit_lines
 
 #: Boosting rounds by default; each round is a few Spark jobs, so rounds dominate the fit time.
-MAX_ITER = 20
+MAX_ITER = 30
 
 
 def split_features(spark: SparkSession, tables_dir: str) -> DataFrame:

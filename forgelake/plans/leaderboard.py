@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from forgelake.operators.commits import commits_from_good, parse_commits, users_from_good
 from forgelake.operators.quality import not_null_violations, unique_violations
+from forgelake.sinks.files import replace_on_success
 from forgelake.sources.lines import commit_lines
 
 #: The web interface's merge account, excluded from the leaderboard.
@@ -40,13 +41,13 @@ def top_committers(commits: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame, name: str, as_table: bool = False, path: str | None = None) -> DataFrame:
-    """Store a result as a temporary view (default) or as a Parquet table at ``path``."""
+    """Store a result as a temporary view (default) or as a Parquet table at ``path``, in place of an older one."""
     if not as_table:
         df.createOrReplaceTempView(name)
         return df.sparkSession.table(name)
     if path is None:
         raise ValueError("a table needs a path")
-    df.write.mode("errorifexists").parquet(path)
+    replace_on_success(df.sparkSession, df.write, path, "parquet")
     return df.sparkSession.read.parquet(path)
 
 
@@ -74,9 +75,10 @@ def leaderboard_tests(leaderboard: DataFrame) -> DataFrame:
 def check_leaderboard(leaderboard: DataFrame, warn: bool = False) -> DataFrame:
     """Run the tests; raise when any fails unless ``warn`` is set.  Returns the failures."""
     failures = leaderboard_tests(leaderboard)
-    if not warn and not failures.isEmpty():
-        raise ValueError("leaderboard data tests failed: " + ", ".join(
-            f"{r.test}:{r.login}" for r in failures.limit(20).collect()))
+    if not warn:
+        found = failures.agg(F.count("*"), F.array_join(F.sort_array(F.collect_list(F.concat_ws(":", "test", "login"))), ", ")).first()
+        if found[0]:
+            raise ValueError(f"leaderboard data tests failed: {found[1]}")
     return failures
 
 

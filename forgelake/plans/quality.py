@@ -61,6 +61,20 @@ def validate_commit_files(spark: SparkSession, tables_dir: str, run_day: dt.date
     return commit_batch_report(lines.join(listed, "path", "left_semi"))
 
 
+def run_file_validation(spark: SparkSession, tables_dir: str, run_day: dt.date) -> DataFrame:
+    """Check the batches that one run wrote, then raise naming all that failed: the gate of a daily run."""
+    report = validate_commit_files(spark, tables_dir, run_day).cache()
+    raise_on_failures(report, "path", "commit files")
+    return report
+
+
+def run_repository_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check the repositories file, then raise naming the keys that it lacks."""
+    report = validate_repositories(spark, tables_dir).cache()
+    raise_on_failures(report, "column", "repository keys")
+    return report
+
+
 def repository_report(lines: DataFrame) -> DataFrame:
     """``(column, success)`` for the repositories file; an empty input fails every check."""
     checks = key_checks(lines.withColumn("__one", F.lit(1)), ["__one"], REPOSITORY_CHECKS).drop("__one")

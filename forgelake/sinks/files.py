@@ -109,5 +109,10 @@ def swap_in(spark: SparkSession, complete: str, destination: str) -> str | None:
     if path_exists(spark, destination):
         previous = f"{parent}/.{leaf}.previous-{uuid.uuid4().hex[:12]}"
         rename(spark, destination, previous)
-    rename(spark, complete, destination)
+    try:
+        rename(spark, complete, destination)
+    except Exception:
+        if previous is not None:
+            rename(spark, previous, destination)
+        raise
     return previous

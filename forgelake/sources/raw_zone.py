@@ -24,12 +24,14 @@ def read_collector_zone(spark: SparkSession, root: str, kind_folder: str) -> Dat
           .select(F.col("_metadata.file_path").alias("file"),
                   F.col("_metadata.file_modification_time").alias("written_at"),
                   F.col("value").alias("doc")))
-    rel = F.regexp_extract("file", rf"({kind_folder}/.*)$", 1)
+    rel = F.regexp_extract("file", rf".*/({kind_folder}/(?:[^/]+/)*[^/]+)$", 1)  # the last such folder: the root may hold the name, too
     return df.select(rel.alias("path"), "written_at", "doc")
 
 
 def read_daily_jsonl(spark: SparkSession, path: str) -> DataFrame:
     """Read a day-partitioned folder back as ``(day date, doc string)``."""
     df = spark.read.text(path)
+    if "year" not in df.columns:  # no document was written, so there is no day folder to take the columns from
+        return spark.createDataFrame([], "day date, doc string")
     day = F.make_date(F.col("year"), F.col("month"), F.col("day"))
     return df.select(F.when(F.col("year").isNotNull(), day).alias("day"), F.col("value").alias("doc"))
