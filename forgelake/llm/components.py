@@ -64,7 +64,7 @@ def components(links: DataFrame) -> DataFrame:
 def _nearest_labels(links: DataFrame, hops: int = 3) -> DataFrame:
     """Give each linked node the smallest id within some links.
 
-    Nodes with one label are surely connected, which is all that ``linked_members`` needs; others may be, too.
+    Nodes with one label are surely connected, others may be, too.
     """
     ends = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     labels = ends.groupBy("a").agg(F.min(F.least("a", "b")).alias("known"))
@@ -79,30 +79,32 @@ def linked_members(members: DataFrame, similar: Callable[[DataFrame], DataFrame]
     """Links ``a``, ``b`` that connect whatever pairs of similar members connect, without comparing all pairs.
 
     ``members`` has region, doc and its size n; ``similar`` keeps the similar ones of some pairs; sizes of
-    similar members differ by at most ``percent``.  Each round compares the members of a region with a few
-    pivots, at most one of each component known so far, and takes the pivots out.  A region is done when
-    its members are in one component.
+    similar members differ by at most ``percent``.  The first round compares all members of a region with one
+    of them.  The largest component of a region then needs no comparisons within itself: each later round
+    compares a growing number of the other members with all, and takes them out.  A region is done when its
+    members are in one component.
     """
     links: DataFrame | None = None
-    labels, pivots = None, 1
+    pivots = 0
     while True:
         label = F.col("doc").alias("label")
-        if labels is not None:
-            members = members.join(labels, members["doc"] == labels["id"], "left")
-            label = F.coalesce("known", "doc").alias("label")
+        if links is not None:
+            members = members.join(components(links), F.col("doc") == F.col("id"), "left")
+            label = F.coalesce("component", "doc").alias("label")
         members = members.select("region", "doc", "n", label)
-        mixed = members.groupBy("region").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        members = saved(members.join(mixed, "region", "left_semi"))
+        largest = (members.groupBy("region", "label").agg(F.count("*").alias("held"))
+                   .groupBy("region").agg(F.max(F.struct("held", "label"))["label"].alias("largest"), F.count("*").alias("labels")))
+        members = saved(members.join(largest.where("labels > 1"), "region").drop("labels"))
         if members.isEmpty():
             return links if links is not None else members.sparkSession.createDataFrame([], "a long, b long")
-        slot = F.pmod(F.xxhash64("label"), F.lit(pivots))
-        chosen = members.groupBy("region", slot.alias("slot")).agg(F.min(F.struct("label", "doc", "n")).alias("p"))
+        apart = F.col("label") != F.col("largest")
+        slot = F.pmod(F.xxhash64("doc"), F.lit(max(pivots, 1)))
+        chosen = members.where(apart if pivots else ~apart).groupBy("region", slot.alias("slot")).agg(F.min(F.struct("doc", "n", "label")).alias("p"))
         met = chosen.select("region", F.col("p.doc").alias("pivot"), F.col("p.n").alias("pivot_n"), F.col("p.label").alias("pivot_label"))
         pairs = (members.join(met, "region").where(F.col("label") != F.col("pivot_label"))
                  .where(100 * F.least("n", "pivot_n") >= percent * F.greatest("n", "pivot_n"))
                  .select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")).distinct())
         found = similar(pairs)
         links = saved(found if links is None else links.unionByName(found))
-        labels = _nearest_labels(links)
-        members = members.drop("label").join(met.select("region", F.col("pivot").alias("doc")), ["region", "doc"], "left_anti")
-        pivots *= 8
+        members = members.select("region", "doc", "n").join(met.select("region", F.col("pivot").alias("doc")), ["region", "doc"], "left_anti")
+        pivots = max(8, 8 * pivots)
