@@ -102,23 +102,28 @@ def issue_rows(lines: DataFrame, keep_flag: bool = False) -> DataFrame:
     return issues_from_good(good_issues(lines), keep_flag)
 
 
-def issues_from_good(good: DataFrame, keep_flag: bool = False) -> DataFrame:
-    """``issue_rows`` over already parsed good lines."""
+def issues_from_good(good: DataFrame, keep_flag: bool = False, columns: list[str] | None = None) -> DataFrame:
+    """``issue_rows`` over already parsed good lines.
+
+    ``columns`` narrows the result (the key is always kept), and with it what is shuffled:
+    Catalyst cannot prune the struct that the winning row is chosen from.
+    """
     candidates = with_synthetic_open(revisions_from_good(good))
-    payload = [c for c in ISSUE_COLUMNS if c not in ("id", "updated_at")]
+    kept = ["id", "updated_at"] if columns else []
+    kept = [c for c in ISSUE_COLUMNS if not columns or c in kept or c in columns]
+    payload = [c for c in kept if c not in ("id", "updated_at")]
     if keep_flag:
         payload = payload + ["synthetic", "written_at"]
     order = ["synthetic", "written_at", "source_updated_at", "doc"]
     picked = pick_first(candidates, ["id", "updated_at"], order, payload)
-    cols = ISSUE_COLUMNS + (["synthetic", "written_at"] if keep_flag else [])
+    cols = kept + (["synthetic", "written_at"] if keep_flag else [])
     return picked.select(*cols)
 
 
-def fetched_history(lines: DataFrame) -> DataFrame:
-    """Fetched revisions only (no copies), one per ``(id, updated_at)`` chosen as in the load."""
+def fetched_history(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of fetched revisions only (no copies), one per ``(id, updated_at)`` chosen as in the load."""
     rows = fetched_revisions(lines).withColumn("pull_request", F.col("p.pull_request")).drop("p")
-    payload = [c for c in rows.columns if c not in ("id", "updated_at")]
-    return pick_first(rows, ["id", "updated_at"], ["written_at", "doc"], payload)
+    return pick_first(rows, ["id", "updated_at"], ["written_at", "doc"], columns)
 
 
 def latest_revision(history: DataFrame, cutoff: dt.datetime | None = None) -> DataFrame:

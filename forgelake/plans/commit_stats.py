@@ -116,7 +116,7 @@ def repo_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     cs = per_author.groupBy("repo").agg(F.sum("n").cast("bigint").alias("commits"),
                                         F.count("author_id").alias("contributors"),
                                         F.min("lo").alias("first_commit_at"), F.max("hi").alias("last_commit_at"))
-    issues = issues_from_good(parse_issues(issue_lines(spark, tables_dir)).where(F.col("reason").isNull()))
+    issues = issues_from_good(parse_issues(issue_lines(spark, tables_dir)).where(F.col("reason").isNull()), columns=["repo", "state"])
     latest = issues.groupBy("id").agg(F.max(F.struct("updated_at", "state", "repo")).alias("b"))
     per_issue = issues.select("id", "repo").distinct()
     ic = per_issue.groupBy("repo").agg(F.count("*").alias("issues"))

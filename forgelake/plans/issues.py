@@ -20,9 +20,9 @@ from forgelake.sources.lines import issue_lines
 TODAY = dt.date(2024, 12, 31)
 
 
-def history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ``issues`` history (load rules applied) computed from issue lines."""
-    return issues_from_good(parse_issues(issue_lines(spark, tables_dir)).where(F.col("reason").isNull()))
+def history(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The ``issues`` history (load rules applied) computed from issue lines: its key and ``columns``, or all."""
+    return issues_from_good(parse_issues(issue_lines(spark, tables_dir)).where(F.col("reason").isNull()), columns=list(columns))
 
 
 def issues_as_of(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
@@ -40,7 +40,7 @@ def issue_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_range(spark: SparkSession, tables_dir: str, start: dt.date, end: dt.date) -> DataFrame:
-    return snapshots(history(spark, tables_dir), start, end)
+    return snapshots(history(spark, tables_dir, *SNAPSHOT_COLUMNS), start, end)
 
 
 def daily_issue_snapshots(spark: SparkSession, tables_dir: str, today: dt.date = TODAY,
@@ -100,14 +100,14 @@ def snapshot_overwrite_rerun(spark: SparkSession, tables_dir: str,
 
 def unnest_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per label of each history row; ``[null]`` gives one null row at position 1."""
-    h = history(spark, tables_dir)
+    h = history(spark, tables_dir, "labels")
     return h.select("id", "updated_at", F.posexplode_outer("labels").alias("pos", "label")).select(
         "id", "updated_at", (F.col("pos") + 1).cast("int").alias("pos"), "label")
 
 
 def label_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per repository and normalized label (trimmed, lower-cased): issues whose current revision has it."""
-    cur = latest_revision(history(spark, tables_dir)).select("id", "repo", "state", "labels")
+    cur = latest_revision(history(spark, tables_dir, "repo", "state", "labels"))
     lab = cur.select("id", "repo", "state", F.explode("labels").alias("label")).where(F.col("label").isNotNull())
     norm = lab.select("id", "repo", "state",
                       F.lower(F.regexp_replace("label", r"^\s+|\s+$", "")).alias("label")).distinct()
@@ -124,7 +124,7 @@ def open_issue_backlog(spark: SparkSession, tables_dir: str, start: dt.date = dt
     """
     from forgelake.operators.issues import snapshot_intervals
     s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
-    iv = snapshot_intervals(history(spark, tables_dir).select("id", "repo", "state", "updated_at"))
+    iv = snapshot_intervals(history(spark, tables_dir, "repo", "state"))
     lo = F.greatest(F.col("first_day"), s)
     hi = F.least(F.coalesce(F.col("last_day"), e), e)
     spans = iv.withColumn("__lo", lo).withColumn("__hi", hi).where(F.col("__lo") <= F.col("__hi"))
@@ -139,7 +139,7 @@ def open_issue_backlog(spark: SparkSession, tables_dir: str, start: dt.date = dt
 
 def issue_time_to_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per repository: closed issues and exact p50/p90 of hours from opening to closing."""
-    cur = latest_revision(history(spark, tables_dir))
+    cur = latest_revision(history(spark, tables_dir, "repo", "state", "created_at", "closed_at"))
     closed = cur.where((F.col("state") == "closed") & F.col("closed_at").isNotNull() & F.col("created_at").isNotNull())
     hours = closed.select("repo", hours_between("created_at", "closed_at").alias("hours"))
     pct = exact_percentiles(hours, ["repo"], "hours", {"p50_hours": 0.5, "p90_hours": 0.9})
@@ -148,7 +148,7 @@ def issue_time_to_close(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reopened_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Issues whose fetched revisions go from closed to open at least once."""
-    h = fetched_history(issue_lines(spark, tables_dir))
+    h = fetched_history(issue_lines(spark, tables_dir), ["repo", "number", "state"])
     w = Window.partitionBy("id").orderBy("updated_at")
     flips = h.withColumn("__prev", F.lag("state").over(w)).withColumn(
         "__re", ((F.col("__prev") == "closed") & (F.col("state") == "open")).cast("int"))
@@ -162,7 +162,7 @@ def reopened_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stale_open_issues(spark: SparkSession, tables_dir: str, day: dt.date = TODAY, idle_days: int = 90) -> DataFrame:
     """Issues open at the start of ``day`` without an update for ``idle_days`` days."""
     cutoff = dt.datetime.combine(day, dt.time())
-    snap = latest_revision(history(spark, tables_dir), cutoff)
+    snap = latest_revision(history(spark, tables_dir, "repo", "number", "state"), cutoff)
     limit = wall_time(cutoff - dt.timedelta(days=idle_days))
     return (snap.where((F.col("state") == "open") & (F.col("updated_at") < limit))
             .select("id", "repo", "number", "updated_at",
@@ -171,7 +171,7 @@ def stale_open_issues(spark: SparkSession, tables_dir: str, day: dt.date = TODAY
 
 def pull_request_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per repository: plain issues, pull requests and merged pull requests, judged by the latest fetch."""
-    h = fetched_history(issue_lines(spark, tables_dir))
+    h = fetched_history(issue_lines(spark, tables_dir), ["written_at", "repo", "pull_request"])
     latest = h.groupBy("id").agg(F.max(F.struct(
         F.col("updated_at"), F.negative(F.unix_micros("written_at")).alias("w"),
         F.col("repo"), F.col("pull_request"))).alias("b"))
@@ -189,7 +189,7 @@ def issue_label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     Labels are exploded per revision (each revision's list holds a label once);
     both aggregations are keyed by issue, so no group outgrows one issue's revisions.
     """
-    h = fetched_history(issue_lines(spark, tables_dir))
+    h = fetched_history(issue_lines(spark, tables_dir), ["repo", "labels"])
     latest = h.groupBy("id").agg(F.max(F.struct("updated_at", "repo", "labels")).alias("b")).select(
         "id", F.col("b.repo").alias("repo"), F.col("b.labels").alias("latest_labels"))
     seen = (h.select("id", "updated_at", F.explode("labels").alias("label")).where(F.col("label").isNotNull())
