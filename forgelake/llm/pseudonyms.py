@@ -6,6 +6,12 @@ value within its format: letters stay letters, digits digits, check digits and d
 valid.  It is a permutation, so equal values get equal pseudonyms in every document,
 different values different ones, and whoever holds the key can reverse it.
 
+Telephone numbers are North American ones, with or without separators, and those of any
+country after a plus sign, whose country code stays.  Dates, from 1900 to 2099, are written
+2024-03-14, 14.03.2024, 03/14/2024, 14/03/2024, 14-3-2024, March 14, 2024 or 14 Mar 2024, with
+English names of months.  A date that can be read both ways has its month first between
+slashes, its day first otherwise.
+
 Defined results: a null text stays null; values that fail validation (a wrong check digit,
 an octet over 255, a 30th of February) stay as they are; repeated rows are treated alike;
 other columns are kept; no documents give no rows.
@@ -14,19 +20,45 @@ other columns are kept; no documents give no rows.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
 
+#: Steps in which a date is moved on until it fits its way of writing, at most.
+WALK = 256
+
+MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December")
+#: The names as they are written, each with its short form; May has none of its own.
+NAMES = [style(m) for style in (str, str.upper, str.lower) for m in (*MONTHS, *(m[:3] for m in MONTHS if m != "May"))]
+
+_MONTH = f"(?:{'|'.join(NAMES)})"
+_DAY = r"(?:0[1-9]|[12]\d|3[01]|[1-9])"
+_YEAR = r"(?:19|20)\d\d"
+
+#: Dates as yyyy-mm-dd; as numbers between equal signs; with the name of the month first, or the day.
+ISO = r"(?<![\w-])(?:19|20)\d\d-\d\d-\d\d(?!\w|-\d)"
+NUMERIC = rf"(?<![\w./-])\d\d?(?:\.\d\d?\.|/\d\d?/|-\d\d?-){_YEAR}(?!\w|[./-]\d)"
+NAME_FIRST = rf"(?<!\w){_MONTH}\.? {_DAY}(?:st|nd|rd|th)?,? {_YEAR}(?!\w)"
+DAY_FIRST = rf"(?<!\w){_DAY}(?:st|nd|rd|th)?\.?(?: of)?[ -]{_MONTH}\.?,?[ -]{_YEAR}(?!\w)"
+
+#: North American telephone numbers with separators and without, and those of any country.
+SPACED = r"(?<![\w+(.-])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w|-\d)"
+PLAIN = r"(?<![\w+.-])1?[2-9]\d\d[2-9]\d{6}(?!\w|[.-]\d)"
+ABROAD = r"(?<![\w+])\+[1-9](?:[ ()./-]{0,2}\d){7,14}(?!\w|-\d)"
+
+#: Country codes of one and two digits; all others have three.
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
-    "date": r"(?<![\w-])(?:19|20)\d\d-\d\d-\d\d(?!\w|-\d)",
+    "date": rf"(?:{ISO}|{NUMERIC}|{NAME_FIRST}|{DAY_FIRST})",
     "ssn": r"(?<![\w-])\d{3}-\d\d-\d{4}(?!\w|-\d)",
-    "phone": r"(?<![\w+(.-])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w|-\d)",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?!\w|[.-]\d)",
+    "phone": rf"(?:{SPACED}|{PLAIN}|{ABROAD})",
+    "card": r"(?<![\w.-])(?:(?<!\+)|(?=\d(?:[ -]?\d){15}))\d(?:[ -]?\d){12,18}(?!\w|[.-]\d)",
 }
 KINDS = tuple(PATTERNS)
 ANY = "|".join(PATTERNS.values())
@@ -99,6 +131,89 @@ def _refilled(value: Column, digits: Column) -> Column:
     return F.array_join(F.transform(_chars(value), lambda c, i: F.when(c.between("0", "9"), F.substring(digits, before(i), F.lit(1))).otherwise(c)), "")
 
 
+def _moved_day(day: Column, key: str, reverse: bool) -> Column:
+    """A keyed permutation of the days since 1900-01-01, to the end of 2099."""
+    return permuted_number(day, 319, 229, key, reverse)  # 319 * 229 days
+
+
+def _date(day: Column) -> Column:
+    return F.date_add(F.lit("1900-01-01").cast("date"), day.cast("int"))
+
+
+def _walked_day(day: Column, fits: Callable[[Column], Column], key: str, reverse: bool) -> Column:
+    """A permutation of those days whose dates fit a way of writing: days are moved on until one fits.
+
+    At least one date in five fits, so that the steps suffice.
+    """
+    start = F.struct(day.cast("long").alias("day"), F.lit(False).alias("done"))
+
+    def step(s: Column, _: Column) -> Column:
+        moved = F.transform(F.array(_moved_day(s["day"], key, reverse)), lambda d: F.struct(d.cast("long").alias("day"), fits(_date(d)).alias("done")))
+        return F.when(s["done"], s).otherwise(F.get(moved, F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(WALK)), start, step, lambda s: s["day"])
+
+
+def _written(number: Column, like: Column) -> Column:
+    """A number with a leading zero if ``like`` has two digits."""
+    return F.lpad(number.cast("string"), F.greatest(F.length(like), F.length(number.cast("string"))), "0")
+
+
+def _numeric_date(value: Column, key: str, reverse: bool) -> Column:
+    """The pseudonym of a date like 14.03.2024 or 3/14/2024; null if there is no such day."""
+    part = lambda i: F.regexp_extract(value, r"^(\d+)(\D)(\d+)\D(\d+)$", i)
+    first, sign, second, year = (part(i) for i in (1, 2, 3, 4))
+    read = lambda month, day: F.datediff(F.try_to_date(F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")), "yyyy-MM-dd"), F.lit("1900-01-01").cast("date"))
+    slashed = sign == "/"
+    usual = F.when(slashed, read(first, second)).otherwise(read(second, first))
+    other = F.when(slashed, read(second, first)).otherwise(read(first, second))
+    month_first = slashed == usual.isNotNull()
+    day_text, month_text = F.when(month_first, second).otherwise(first), F.when(month_first, first).otherwise(second)
+    # A date in the less usual order has to stay one that cannot be read in the usual order.
+    fits = lambda d: (((F.length(day_text) == 2) | (F.dayofmonth(d) < 10)) & ((F.length(month_text) == 2) | (F.month(d) < 10))
+                      & (usual.isNotNull() | (F.dayofmonth(d) > 12)))
+    new = F.transform(F.array(_walked_day(F.coalesce(usual, other), fits, key, reverse)), _date)[0]
+
+    def text(d: Column) -> Column:
+        day, month = _written(F.dayofmonth(d), day_text), _written(F.month(d), month_text)
+        return F.concat(F.when(month_first, month).otherwise(day), sign, F.when(month_first, day).otherwise(month), sign, F.year(d).cast("string"))
+
+    return F.when(F.coalesce(usual, other).isNotNull(), F.transform(F.array(new), text)[0])
+
+
+def _named_date(value: Column, key: str, reverse: bool) -> Column:
+    """The pseudonym of a date with the name of its month; null if there is no such day."""
+    names, per_style = F.array(*map(F.lit, NAMES)), len(NAMES) // 3
+    at = F.array_position(names, F.regexp_extract(value, "[A-Za-z]{3,}", 0)) - 1
+    style, k = F.floor(at / per_style), at % per_style
+    short = k >= 12
+    month = F.when(~short, k + 1).when(k < 16, k - 11).otherwise(k - 10)
+    one_or_two = r"(?<!\d)(\d\d?)(st|nd|rd|th)?(?!\d)"
+    day, ending = (F.regexp_extract(value, one_or_two, i) for i in (1, 2))
+    date = F.try_to_date(F.concat_ws("-", F.regexp_extract(value, r"\d{4}", 0), F.lpad(month.cast("string"), 2, "0"), F.lpad(day, 2, "0")), "yyyy-MM-dd")
+    ordinal = lambda d: (F.when(d.isin(1, 21, 31), "st").when(d.isin(2, 22), "nd").when(d.isin(3, 23), "rd").otherwise("th"))
+    fits = lambda d: (~short | (F.month(d) != 5)) & (~day.startswith("0") | (F.dayofmonth(d) < 10))
+
+    def text(d: Column) -> Column:
+        number = F.concat(F.when(day.startswith("0"), "0").otherwise(""), F.dayofmonth(d).cast("string"),
+                          F.when(ending == "", "").otherwise(ordinal(F.dayofmonth(d))))
+        name = F.get(names, (style * per_style + F.when(~short, F.month(d) - 1).when(F.month(d) < 5, F.month(d) + 11).otherwise(F.month(d) + 10)).cast("int"))
+        out = F.regexp_replace(value, F.lit(one_or_two), number)
+        return F.regexp_replace(F.regexp_replace(out, F.lit(r"\d{4}"), F.year(d).cast("string")), F.lit("[A-Za-z]{3,}"), name)
+
+    days = F.datediff(date, F.lit("1900-01-01").cast("date"))
+    new = F.transform(F.array(_walked_day(days, fits, key, reverse)), lambda x: text(_date(x)))[0]
+    return F.when(date.isNotNull() & ((ending == "") | (ending == ordinal(F.dayofmonth(date)))), new)
+
+
+def _plain_phone(digits: Column, key: str, reverse: bool) -> Column:
+    """The pseudonym of a North American number: neither its area code nor the rest starts with 0 or 1."""
+    area, rest = F.substring(digits, -10, 3).cast("long") - 200, F.substring(digits, -7, 7).cast("long") - 2_000_000
+    moved = permuted_number(area * 8_000_000 + rest, 800, 8_000_000, key, reverse)
+    whole = F.transform(F.array(moved), lambda m: (F.floor(m / 8_000_000) + 200) * 10_000_000 + m % 8_000_000 + 2_000_000)[0]
+    return F.concat(F.when(F.length(digits) == 11, "1").otherwise(""), whole.cast("string"))
+
+
 def pseudonym(value: Column, key: str, reverse: bool = False) -> Column:
     """The pseudonym of one matched value, or the value itself if it isn't valid."""
     digits = F.regexp_replace(value, r"\D", "")
@@ -108,16 +223,21 @@ def pseudonym(value: Column, key: str, reverse: bool = False) -> Column:
     address = F.aggregate(octets, F.lit(0).cast("long"), lambda s, x: s * 256 + x)
     moved = permuted_number(address, 1 << 16, 1 << 16, key, reverse)
     ip = F.concat_ws(".", *[F.pmod(F.shiftright(moved, s), F.lit(256)) for s in (24, 16, 8, 0)])
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit("1900-01-01").cast("date"))  # 319 * 229 days to the end of 2099
-    date = F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), permuted_number(day, 319, 229, key, reverse).cast("int")), "yyyy-MM-dd")
+    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit("1900-01-01").cast("date"))
+    date = F.date_format(_date(_moved_day(day, key, reverse)), "yyyy-MM-dd")
     payload = F.concat(F.substring(digits, F.lit(1), F.lit(1)), permuted_text(F.substring(digits, F.lit(2), F.length(digits) - 2), key, reverse))
     card = F.transform(F.array(payload), lambda p: F.concat(p, F.pmod(10 - _check_sum(p, 0), F.lit(10)).cast("string")))[0]
-    full = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
+    whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
+    full = lambda kind: whole(PATTERNS[kind])
     return (F.when(value.contains("@"), email)
             .when(full("ip"), F.when(F.forall(octets, lambda x: x < 256), ip).otherwise(value))
-            .when(full("date"), F.coalesce(date, value))
+            .when(whole(ISO), F.coalesce(date, value))
+            .when(whole(NUMERIC), F.coalesce(_numeric_date(value, key, reverse), value))
+            .when(full("date"), F.coalesce(_named_date(value, key, reverse), value))
             .when(full("ssn"), _refilled(value, tail(F.lit(0))))
-            .when(full("phone"), _refilled(value, tail(F.length(digits) - 9)))
+            .when(whole(SPACED), _refilled(value, tail(F.length(digits) - 9)))
+            .when(whole(PLAIN), _plain_phone(digits, key, reverse))
+            .when(whole(ABROAD), _refilled(value, tail(F.length(F.regexp_extract(digits, COUNTRY, 0)))))
             .otherwise(F.when(_check_sum(digits, 1) == 0, _refilled(value, card)).otherwise(value)))
 
 
