@@ -97,7 +97,7 @@ def describe_sets(documents: DataFrame, n: int, percent: int, common: np.ndarray
             sums = np.concatenate(([np.uint64(0)], np.cumsum(mix(keys), dtype=np.uint64)))
             prints.append((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64))
             cell = np.bincount(row * CELLS + (keys & np.uint64(CELLS - 1)).astype(np.int64), minlength=len(size) * CELLS)
-            cells += np.minimum(cell, 65535).astype("<u2").reshape(-1, CELLS).tolist()
+            cells += cell.reshape(-1, CELLS).tolist()
             often = np.isin(keys, sent.value)
             order = np.lexsort((keys, often, row))
             reach = np.where(size > 0, size * (100 - percent) // 100 + 1, 0)
@@ -127,7 +127,7 @@ def regions(sets: DataFrame, percent: int) -> DataFrame:
 def similar_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose Jaccard similarity is ``percent`` or more."""
     about = lambda c: sets.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("cells").alias(f"cells_{c}"))
-    overlap = F.aggregate(F.zip_with("cells_a", "cells_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
+    overlap = F.aggregate(F.zip_with("cells_a", "cells_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda s, x: s + x)
     possible = saved(pairs.join(about("a"), "a").join(about("b"), "b")
                      .where((100 + percent) * overlap >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b").distinct())
     ids = possible.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()

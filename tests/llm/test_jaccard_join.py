@@ -67,6 +67,13 @@ def test_equal_to_all_pairs(spark, monkeypatch, n, percent):
     assert got == {i: (len(sets[i]), want[i]) for i in range(len(texts))}
 
 
+def test_near_copies_with_very_many_shingles_in_a_cell(spark, monkeypatch):
+    monkeypatch.setattr(j, "CELLS", 1)
+    words = [f"w{i}" for i in range(80_000)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join([*words, "more"]))], "doc_id long, text string")
+    assert {r.component_id for r in j.near_duplicates(docs, 3, 90).collect()} == {1}
+
+
 def test_odd_rows_and_columns(spark):
     rows = [(1, "a b c", 1), (2, "A b  c", 2), (2, "x y z", 3), (None, "a b c", 4), (5, None, 5), (6, "X y z", 6)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, Component_ID int")
