@@ -160,15 +160,17 @@ def approx_daily_distinct_committers(spark: SparkSession, tables_dir: str) -> Da
 def committer_rename_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account ids that appeared under another login: one row per change of login.
 
-    Logins of an id are ordered by when they were first seen (then by login); each
-    login after the first is a change from the one before it.  The window runs per
-    id over its distinct logins only.
+    Sightings of an id are ordered by time (then by login); each one under another login
+    than the one before it is a change, so a change back counts, too.  Sightings that
+    repeat the login are dropped within each day first: the window per id runs over its
+    days and changes only, however often an account commits.
     """
     occ = account_occurrences(_good(spark, tables_dir)).where(F.col("login").isNotNull())
-    per = occ.groupBy("id", "login").agg(F.min("written_at").alias("first_seen"))
-    w = Window.partitionBy("id").orderBy("first_seen", "login")
-    return (per.withColumn("old_login", F.lag("login").over(w)).where(F.col("old_login").isNotNull())
-            .select("id", "old_login", F.col("login").alias("new_login"), F.col("first_seen").alias("changed_at")))
+    seen = occ.select("id", "login", "written_at").distinct().withColumn("day", F.to_date("written_at"))
+    before = lambda *keys: F.lag("login").over(Window.partitionBy(*keys).orderBy("written_at", "login"))
+    changes = seen.withColumn("old_login", before("id", "day")).where(~F.col("old_login").eqNullSafe(F.col("login")))
+    return (changes.withColumn("old_login", before("id")).where(F.col("old_login") != F.col("login"))
+            .select("id", "old_login", F.col("login").alias("new_login"), F.col("written_at").alias("changed_at")))
 
 
 def repo_weekly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

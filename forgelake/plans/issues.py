@@ -203,16 +203,18 @@ def issue_label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_differences(stored: DataFrame, current: DataFrame) -> DataFrame:
     """Issue-dates where stored snapshots and snapshots recomputed now disagree.
 
-    ``kind`` is 'stale' (both exist, the revision differs), 'missing' (only the
+    ``kind`` is 'stale' (both exist, the revision differs in its update time or, where the
+    snapshots have them, in state or closing time), 'missing' (only the
     recomputed one exists) or 'extra' (only a stored one exists).  Keyed by
     ``(id, date)``; a date holding two stored rows is compared by its latest one.
     """
-    s = stored.groupBy("id", "date").agg(F.max("updated_at").alias("stored_updated_at"))
-    c = current.select("id", "date", F.col("updated_at").alias("current_updated_at"))
+    revision = F.struct("updated_at", *[c for c in ("state", "closed_at") if c in stored.columns and c in current.columns])
+    s = stored.groupBy("id", "date").agg(F.max(revision).alias("s")).withColumn("stored_updated_at", F.col("s.updated_at"))
+    c = current.select("id", "date", revision.alias("c"), F.col("updated_at").alias("current_updated_at"))
     both = s.join(c, ["id", "date"], "full")
     kind = (F.when(F.col("stored_updated_at").isNull(), "missing")
             .when(F.col("current_updated_at").isNull(), "extra")
-            .when(F.col("stored_updated_at") != F.col("current_updated_at"), "stale"))
+            .when(~F.col("s").eqNullSafe(F.col("c")), "stale"))
     return both.withColumn("kind", kind).where(F.col("kind").isNotNull()).select(
         "id", "date", "stored_updated_at", "current_updated_at", "kind")
 

@@ -155,6 +155,25 @@ def test_empty_feature_input_raises(spark):
         require_rows(daily_counts(empty), "features")
 
 
+def test_changes_back_to_an_earlier_login_are_listed(spark, monkeypatch):
+    from forgelake.plans import commit_stats
+    at = lambda day, hour: dt.datetime(2024, 1, day, hour)
+    seen = [("1", "ann", at(1, 1)), ("1", "ann", at(1, 2)), ("1", "bea", at(1, 3)), ("1", "bea", at(2, 1)), ("1", "ann", at(3, 1)), ("2", "cy", at(1, 1))]
+    monkeypatch.setattr(commit_stats, "_good", lambda *_: None)
+    monkeypatch.setattr(commit_stats, "account_occurrences", lambda _: spark.createDataFrame(seen, "id string, login string, written_at timestamp"))
+    got = sorted((r.changed_at.day, r.old_login, r.new_login) for r in commit_stats.committer_rename_report(spark, "").collect())
+    assert got == [(1, "ann", "bea"), (3, "bea", "ann")]
+
+
+def test_snapshots_of_the_same_time_differ_by_state(spark):
+    from forgelake.plans.issues import snapshot_differences
+    d, t = dt.date(2024, 6, 1), dt.datetime(2024, 5, 1)
+    table = lambda *rows: spark.createDataFrame(list(rows), "id string, date date, updated_at timestamp_ntz, state string, closed_at timestamp_ntz")
+    stored = table(("1", d, t, "open", None), ("2", d, t, "open", None), ("3", d, t, "closed", None))
+    current = table(("1", d, t, "closed", t), ("2", d, t, "open", None), ("3", d, t, "closed", t))
+    assert {(r.id, r.kind) for r in snapshot_differences(stored, current).collect()} == {("1", "stale"), ("3", "stale")}
+
+
 def test_snapshot_differences_kinds(spark):
     from forgelake.plans.issues import snapshot_differences
     d, t = dt.date(2024, 6, 1), dt.datetime
