@@ -4,7 +4,10 @@ Known formats (assigned passwords and tokens, access keys, long hexadecimal stri
 are found by pattern.  Any other long run of key characters is scored by two
 first-order Markov models, one of random strings and one of ordinary identifiers;
 a run is reported when the log-likelihood ratio says random.  Both models are
-counted from labelled strings.
+counted from labelled strings: the random one from known secrets and from generated
+keys of all usual alphabets, the ordinary one from the words of the texts and usual
+identifiers.  How high the ratio must be follows from the scores of keys that the models
+have not seen.
 
 Most texts hold no run long enough to matter: numpy finds the rows that do, and only
 those are read by the patterns.
@@ -15,8 +18,10 @@ kind its model is uniform; repeated rows give repeated results; an empty table,
 
 from __future__ import annotations
 
+import random
 import re
-from dataclasses import dataclass
+import string
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -43,9 +48,25 @@ RUN_LENGTH = 20
 #: Ordinary strings that the models learn from.
 WORDY = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
 
-#: Natural logarithm of how much likelier a run must be as a random string.
+#: Natural logarithm of how much likelier a run must be as a random string, at most.
 RATIO = 20.0
 
+#: Share of the shortest keys of an alphabet that may be missed.
+MISSED = 0.01
+
+#: What keys are usually made of.
+ALPHABETS = (
+    "0123456789abcdef", "0123456789ABCDEF", string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters,
+    string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits, string.ascii_letters + string.digits,
+    string.ascii_letters + string.digits + "+/", string.ascii_letters + string.digits + "-_",
+)
+
+#: Generated keys of each alphabet.
+KEYS = 400
+
+#: How often each usual identifier counts beside the words of the texts.
+IDENTIFIER_WEIGHT = 100
+
 #: Weight, in observed pairs, of a symbol's overall frequency in its frequency after another one.
 PRIOR = 10.0
 
@@ -71,10 +92,14 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
 
 @dataclass
 class Models:
-    """Log-probabilities of each symbol after each other one; the last row is the start of a string."""
+    """Log-probabilities of each symbol after each other one; the last row is the start of a string.
+
+    Runs with a ratio above ``limit`` count as random.
+    """
 
     random: np.ndarray
     ordinary: np.ndarray
+    limit: float = RATIO
 
     def ratio(self, run: str) -> float:
         codes = _CODES[np.frombuffer(run.encode(), np.uint8)]
@@ -131,18 +156,49 @@ def labelled_strings(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Da
     return map_batches(chosen.select("text"), strings, "value string, secret boolean")
 
 
-def find_spans(text: str, models: Models, ratio: float = RATIO) -> list[tuple[int, int, str]]:
+def generated_keys(n: int = KEYS, seed: int = 1) -> list[str]:
+    """Random strings of 20 to 44 characters, ``n`` of each usual alphabet; the same ones for the same seed."""
+    rng = random.Random(seed)
+    return ["".join(rng.choices(a, k=rng.randint(RUN_LENGTH, 44))) for a in ALPHABETS for _ in range(n)]
+
+
+def usual_identifiers() -> list[str]:
+    """Names from the libraries in use and ruled lines: ordinary runs that a corpus of prose may lack."""
+    names = {n for m in (np, pd, pd.DataFrame, pa, pc, F, DataFrame, SparkSession) for n in dir(m) if not n.startswith("_")}
+    return sorted(names) + [c * 40 for c in "+/_=-"]
+
+
+def held_out_limit(models: Models) -> float:
+    """The highest ratio, up to ``RATIO``, that enough keys of every alphabet exceed at the shortest length.
+
+    The keys are others than those that the models learned from.
+    """
+    rng = random.Random(2)
+    scores = [[models.ratio("".join(rng.choices(a, k=RUN_LENGTH))) for _ in range(KEYS)] for a in ALPHABETS]
+    return min(RATIO, float(np.quantile(scores, MISSED, axis=1).min()))
+
+
+def trained(documents: DataFrame) -> Models:
+    """Models for these documents, with the limit that held-out keys give."""
+    known = [(k, True, 1) for k in generated_keys()] + [(k, False, IDENTIFIER_WEIGHT) for k in usual_identifiers()]
+    known = documents.sparkSession.createDataFrame(known, "value string, secret boolean, times int").select(
+        "value", "secret", F.explode(F.sequence(F.lit(1), "times"))).select("value", "secret")
+    models = fit(labelled_strings(documents).unionByName(known))
+    return replace(models, limit=held_out_limit(models))
+
+
+def find_spans(text: str, models: Models, ratio: float | None = None) -> list[tuple[int, int, str]]:
     """All spans by start, then kind as listed in ``KINDS``; random runs only outside known spans."""
     found = known_spans(text)
     taken = list(found)
     for m in RUN.finditer(text):
         if m.end() - m.start() >= RUN_LENGTH and not any(a < m.end() and m.start() < b for a, b, _ in taken):
-            if models.ratio(m[0]) > ratio:
+            if models.ratio(m[0]) > (models.limit if ratio is None else ratio):
                 found.append((*m.span(), "random"))
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2]), x[1]))
 
 
-def with_secrets(documents: DataFrame, models: Models, name: str = "secrets", ratio: float = RATIO) -> DataFrame:
+def with_secrets(documents: DataFrame, models: Models, name: str = "secrets", ratio: float | None = None) -> DataFrame:
     """Add an array column ``name`` of (start, end, kind), counted in code points, end exclusive."""
     sent = documents.sparkSession.sparkContext.broadcast(models)
 
@@ -168,7 +224,7 @@ def masked(documents: DataFrame, models: Models, mask: str = "[secret]") -> Data
     sent = documents.sparkSession.sparkContext.broadcast(models)
 
     @F.pandas_udf("string")
-    def replace(texts: pd.Series) -> pd.Series:
+    def hide(texts: pd.Series) -> pd.Series:
         def one(text: str | None) -> str | None:
             out, at = [], 0
             for start, end, _ in find_spans(text or "", sent.value):
@@ -179,13 +235,13 @@ def masked(documents: DataFrame, models: Models, mask: str = "[secret]") -> Data
 
         return texts.map(one, na_action="ignore")
 
-    return documents.withColumn("text", replace("text"))
+    return documents.withColumn("text", hide("text"))
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts and places of the secrets in every document, with models trained on the documents' own known secrets."""
+    """Counts and places of the secrets in every document, with models trained on the documents."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    found = with_secrets(documents, fit(labelled_strings(documents)))
+    found = with_secrets(documents, trained(documents))
     count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long")
     listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     return found.select(
