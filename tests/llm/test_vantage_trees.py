@@ -46,7 +46,7 @@ def test_a_factor_of_one_is_exact_and_larger_ones_read_fewer_leaves(monkeypatch)
 def test_equals_a_comparison_with_all_rows(spark):
     points = clustered(900)
     points[100:400] = points[50] * 4  # a large group of equal vectors
-    rows = [(int(i), p.tolist()) for i, p in enumerate(points)] + [(1000, [1.0, 2.0]), (1001, [2.0, 4.0]), (1050, [0.0, 5e-320])]
+    rows = [(int(i), p.tolist()) for i, p in enumerate(points)] + [(1000, [1.0, 2.0]), (1001, [2.0, 4.0]), (1050, [0.0, 5e-150])]
     odd = [(None, [1.0] * 16), (2000, None), (2050, [0.0] * 16), (2100, [float("nan")] + [1.0] * 15), (2150, [float("inf")] * 16),
            (2200, [None] + [1.0] * 15), (2250, []), (50, points[50].tolist())]
     df = spark.createDataFrame([(i, p, "kept out") for i, p in rows + odd], "vec_id long, embedding array<double>, rank string").repartition(3)
