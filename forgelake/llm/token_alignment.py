@@ -19,6 +19,7 @@ a row each; no documents give no rows; other columns are ignored.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import uuid
@@ -36,7 +37,7 @@ from forgelake.llm.components import saved
 from forgelake.session import ship_package
 
 #: Steps of the merge in one piece, text bytes tokenized at once, and text bytes in a block, unless one text has more.
-PIECE_STEPS, BATCH_BYTES, BLOCK_BYTES = 1 << 16, 1 << 22, 1 << 25
+PIECE_STEPS, BATCH_BYTES, BLOCK_BYTES = 1 << 16, 1 << 20, 1 << 25
 
 
 # -- merging -------------------------------------------------------------------------
@@ -72,9 +73,11 @@ def overlaps(a: np.ndarray, b: np.ndarray, steps: int = PIECE_STEPS) -> Overlaps
     found, groups = [], 0
     for k in range(len(i) - 1):
         ends_a, ends_b = a[i[k] : i[k + 1]], b[j[k] : j[k + 1]]
-        ends = np.union1d(ends_a, ends_b)  # each end closes one overlap
+        merged = np.sort(np.concatenate((ends_a, ends_b)), kind="stable")
+        last = np.append(merged[1:] != merged[:-1], True)
+        ends = merged[last]  # each end closes one overlap
         in_a, in_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
-        closed = np.isin(ends, ends_a, assume_unique=True) & np.isin(ends, ends_b, assume_unique=True)
+        closed = np.diff(np.flatnonzero(last), prepend=-1) == 2
         before = np.cumsum(closed) - closed
         found.append((i[k] + in_a, j[k] + in_b, groups + before))
         groups += int(closed.sum())
@@ -83,27 +86,24 @@ def overlaps(a: np.ndarray, b: np.ndarray, steps: int = PIECE_STEPS) -> Overlaps
 
 # -- tokenizers ----------------------------------------------------------------------
 
+#: How a byte-level tokenizer splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 @dataclass(frozen=True)
 class ByteTokenizer:
-    """A byte-level BPE tokenizer of the tokenizers library, read from ``path``.  A space is put before each text."""
+    """A byte-level BPE vocabulary, read from a file of ranks at ``path``.  A space is put before each text."""
 
     path: str
+    split: str = SPLIT
 
     def load(self):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(self.path)
-        tokenizer.encode_special_tokens = True
-        # Visible bytes stand for themselves; the others, in order, for the characters from 256 on.
-        visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-        hidden = [b for b in range(256) if b not in visible]
-        byte_of = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
-        vocabulary = tokenizer.get_vocab(with_added_tokens=False)
-        pieces = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            pieces[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else b""
-        return lambda texts: [e.ids for e in tokenizer.encode_batch([" " + t for t in texts], add_special_tokens=False)], pieces
+        from tiktoken import Encoding
+
+        with open(self.path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        encoding = Encoding("bytes", pat_str=self.split, mergeable_ranks=ranks, special_tokens={})
+        return lambda texts: [encoding.encode_ordinary(" " + t) for t in texts], sorted(ranks, key=ranks.get)
 
 
 @dataclass(frozen=True)
@@ -297,6 +297,6 @@ def with_support(documents: DataFrame, pairs: DataFrame) -> DataFrame:
 def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a sentencepiece vocabulary meet in every document."""
     folder = os.environ["TOKENIZER_DIR"]
-    a, b = ByteTokenizer(os.path.join(folder, "byte_bpe_50k.json")), PieceTokenizer(os.path.join(folder, "piece_bpe_32k.model"))
+    a, b = ByteTokenizer(os.path.join(folder, "byte_bpe_50k.tiktoken")), PieceTokenizer(os.path.join(folder, "piece_bpe_32k.model"))
     found = with_support(*align(spark.read.parquet(f"{tables_dir}/documents.parquet"), a, b, hashed=True))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

@@ -12,7 +12,7 @@ from tests.llm.samples import ODD_TEXTS, made_up_texts
 @pytest.fixture(scope="module")
 def tokenizers():
     folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
-    return t.ByteTokenizer(f"{folder}/byte_bpe_50k.json"), t.PieceTokenizer(f"{folder}/piece_bpe_32k.model")
+    return t.ByteTokenizer(f"{folder}/byte_bpe_50k.tiktoken"), t.PieceTokenizer(f"{folder}/piece_bpe_32k.model")
 
 
 def test_pieces_of_any_size_merge_alike():
@@ -43,7 +43,7 @@ def by_hand(texts, a, b):
     from tokenizers import Tokenizer
     from tokenizers.pre_tokenizers import ByteLevel
 
-    tok, model = Tokenizer.from_file(a.path), SentencePieceProcessor(model_file=b.path)
+    tok, model = Tokenizer.from_file(a.path.replace(".tiktoken", ".json")), SentencePieceProcessor(model_file=b.path)
     tok.encode_special_tokens = True
     of_byte = {ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(c))[0][0]: c for c in range(128)}
     visible = lambda c: of_byte[c] if c in of_byte else ord(c) if ord(c) < 256 else {chr(256 + k): x for k, x in enumerate([*range(33), *range(127, 161), 173])}[c]
