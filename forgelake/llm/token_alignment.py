@@ -74,6 +74,8 @@ def overlaps(a: np.ndarray, b: np.ndarray, steps: int = PIECE_STEPS) -> Overlaps
     for k in range(len(i) - 1):
         ends_a, ends_b = a[i[k] : i[k + 1]], b[j[k] : j[k + 1]]
         merged = np.sort(np.concatenate((ends_a, ends_b)), kind="stable")
+        if not len(merged):  # its only end went to the piece before
+            continue
         last = np.append(merged[1:] != merged[:-1], True)
         ends = merged[last]  # each end closes one overlap
         in_a, in_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
