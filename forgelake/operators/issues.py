@@ -92,6 +92,16 @@ def with_synthetic_open(fetched: DataFrame) -> DataFrame:
     )
 
 
+def with_included_open(fetched: DataFrame) -> DataFrame:
+    """Revisions of a source that already holds an open copy of each closed one, shaped as by ``with_synthetic_open``.
+
+    A copy looks like a revision fetched before any update, so both count as synthetic: a
+    closed revision with the same key wins over them.
+    """
+    copy = (F.col("state") == "open") & (F.col("updated_at") == F.col("created_at"))
+    return fetched.withColumns({"synthetic": F.when(copy, 1).otherwise(0), "source_updated_at": F.lit(None).cast("timestamp_ntz")})
+
+
 def issue_rows(lines: DataFrame, keep_flag: bool = False) -> DataFrame:
     """The ``issues`` history content of ``lines``: one row per ``(id, updated_at)``.
 
@@ -102,13 +112,15 @@ def issue_rows(lines: DataFrame, keep_flag: bool = False) -> DataFrame:
     return issues_from_good(good_issues(lines), keep_flag)
 
 
-def issues_from_good(good: DataFrame, keep_flag: bool = False, columns: list[str] | None = None) -> DataFrame:
-    """``issue_rows`` over already parsed good lines.
+def issues_from_good(good: DataFrame, keep_flag: bool = False, columns: list[str] | None = None,
+                     copies_included: bool = False) -> DataFrame:
+    """``issue_rows`` over already parsed good lines; with ``copies_included`` they hold the open copies themselves.
 
     ``columns`` narrows the result (the key is always kept), and with it what is shuffled:
     Catalyst cannot prune the struct that the winning row is chosen from.
     """
-    candidates = with_synthetic_open(revisions_from_good(good))
+    fetched = revisions_from_good(good)
+    candidates = with_included_open(fetched) if copies_included else with_synthetic_open(fetched)
     kept = ["id", "updated_at"] if columns else []
     kept = [c for c in ISSUE_COLUMNS if not columns or c in kept or c in columns]
     payload = [c for c in kept if c not in ("id", "updated_at")]

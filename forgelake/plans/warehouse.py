@@ -38,14 +38,15 @@ def _source_stats(parsed: DataFrame) -> tuple[int, int, int]:
 
 
 def load_batch(wh: Warehouse, commit_src: DataFrame | None, issue_src: DataFrame | None,
-               commit: bool = True, load_id: str | None = None) -> DataFrame:
+               commit: bool = True, load_id: str | None = None, copies_included: bool = False) -> DataFrame:
     """Load commits, users and issues from raw lines; return counts per target.
 
     Columns: ``target, files_read, lines_staged, quarantined, rows_inserted``.
     With ``commit=False`` nothing is written and the counts are what a committed
     run would insert.  A ``load_id`` makes the load idempotent per id: targets
     that a load with the same id already published are skipped (count 0), which
-    is how a replayed streaming micro-batch avoids writing twice.
+    is how a replayed streaming micro-batch avoids writing twice.  ``copies_included``
+    says that the issue lines already hold an open copy of each closed revision.
     """
     spark = wh.spark
     wh.ensure()
@@ -66,7 +67,7 @@ def load_batch(wh: Warehouse, commit_src: DataFrame | None, issue_src: DataFrame
         pi = parse_issues(issue_src).persist(StorageLevel.MEMORY_AND_DISK)
         persisted.append(pi)
         good = pi.where(F.col("reason").isNull())
-        batch = issues_from_good(good, keep_flag=True).select(*STORED["issues"].fieldNames())
+        batch = issues_from_good(good, keep_flag=True, copies_included=copies_included).select(*STORED["issues"].fieldNames())
         parts["issues"] = wh.new_rows("issues", batch)
         stats["issues"] = _source_stats(pi)
         q = bad_lines(pi, "issue")

@@ -12,20 +12,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgelake.schemas import LINES
+from forgelake.sinks.files import path_exists
+
+
+def _below_root(file: Column, kinds: Sequence[str]) -> Column:
+    """The path from the kind's folder on; the last such folder, as the root may hold the name, too."""
+    return F.regexp_extract(file, rf".*/((?:{'|'.join(kinds)})/(?:[^/]+/)*[^/]+)$", 1)
+
+
+def _lines(files: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    return files.select(_below_root(F.col("_metadata.file_path"), kinds).alias("path"),
+                        F.col("_metadata.file_modification_time").alias("written_at"), F.col("value").alias("doc"))
+
 
 def read_collector_zone(spark: SparkSession, root: str, kind_folder: str) -> DataFrame:
     """Lines of ``<root>/<kind_folder>/**/*json`` as ``(path, written_at, doc)``."""
-    root = root.rstrip("/")
-    df = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*json")
-          .text(f"{root}/{kind_folder}")
-          .select(F.col("_metadata.file_path").alias("file"),
-                  F.col("_metadata.file_modification_time").alias("written_at"),
-                  F.col("value").alias("doc")))
-    rel = F.regexp_extract("file", rf".*/({kind_folder}/(?:[^/]+/)*[^/]+)$", 1)  # the last such folder: the root may hold the name, too
-    return df.select(rel.alias("path"), "written_at", "doc")
+    return _lines(spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*json").option("lineSep", "\n")
+                  .text(f"{root.rstrip('/')}/{kind_folder}"), [kind_folder])
+
+
+def collector_files(spark: SparkSession, root: str, kinds: Sequence[str]) -> DataFrame:
+    """The files of some kinds without their content: ``path`` below the root, ``length`` and ``modified``."""
+    folders = [f"{root.rstrip('/')}/{kind}" for kind in kinds]
+    present = [f for f in folders if path_exists(spark, f)]
+    if not present:
+        return spark.createDataFrame([], "path string, length long, modified timestamp")
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*json").load(present)
+            .select(_below_root(F.col("path"), kinds).alias("path"), "length", F.col("modificationTime").alias("modified")))
+
+
+def read_collector_files(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
+    """Lines of the given files below ``root`` as ``(path, written_at, doc)``."""
+    if not paths:
+        return spark.createDataFrame([], LINES)
+    kinds = sorted({p.split("/")[0] for p in paths})
+    return _lines(spark.read.option("lineSep", "\n").text([f"{root.rstrip('/')}/{p}" for p in paths]), kinds)
 
 
 def read_daily_jsonl(spark: SparkSession, path: str) -> DataFrame:
