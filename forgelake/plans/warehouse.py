@@ -59,8 +59,8 @@ def load_batch(wh: Warehouse, commit_src: DataFrame | None, issue_src: DataFrame
         pc = parse_commits(commit_src).persist(StorageLevel.MEMORY_AND_DISK)
         persisted.append(pc)
         good = pc.where(F.col("reason").isNull())
-        parts["commits"] = wh.new_rows("commits", commits_from_good(good))
-        parts["users"] = wh.new_rows("users", users_from_good(good))
+        parts["commits"] = wh.new_rows("commits", wh.without_erased("commits", commits_from_good(good)))
+        parts["users"] = wh.new_rows("users", wh.without_erased("users", users_from_good(good)))
         stats["commits"] = stats["users"] = _source_stats(pc)
         quarantine = bad_lines(pc, "commit")
     if issue_src is not None:

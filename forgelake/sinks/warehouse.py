@@ -125,6 +125,25 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
+    # -- erased accounts ------------------------------------------------------------
+    def remember_erased(self, account: str) -> None:
+        """Have later loads leave an account out; only a hash of its id is kept."""
+        row = self.spark.createDataFrame([(account,)], "id string").select(F.sha2("id", 256).alias("hash"))
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_erased")
+
+    def without_erased(self, table: str, rows: DataFrame) -> DataFrame:
+        """``rows`` of commits or users without the ids of erased accounts."""
+        path = f"{self.root}/_erased"
+        if not path_exists(self.spark, path):
+            return rows
+        erased = self.spark.read.schema("hash string").parquet(path).distinct()
+        if table == "users":
+            return rows.join(erased, F.sha2("id", 256) == F.col("hash"), "left_anti")
+        for column in ("author_id", "committer_id"):
+            rows = rows.join(erased, F.sha2(column, 256) == F.col("hash"), "left").withColumn(
+                column, F.when(F.col("hash").isNull(), F.col(column))).drop("hash")
+        return rows
+
     # -- loading ------------------------------------------------------------------
     def is_empty(self, table: str) -> bool:
         """True when no load has added rows to ``table`` (a listing, no Spark job)."""
