@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forgelake.functions.dates import day_from_text, local_ts, readable
 from forgelake.functions.json import is_object, with_parsed
@@ -20,15 +21,15 @@ COMMIT_COLUMNS = ["sha", "node_id", "author_id", "created_at", "repo", "committe
 USER_COLUMNS = ["login", "id", "node_id", "avatar_url", "url", "type", "user_view_type", "site_admin"]
 
 
-def parse_commits(lines: DataFrame) -> DataFrame:
-    """Add ``p`` (the parsed document) and ``reason`` (null for good lines)."""
+def parse_commits(lines: DataFrame, schema: StructType = COMMIT_DOC) -> DataFrame:
+    """Add ``p`` (the document parsed with ``schema``) and ``reason`` (null for good lines)."""
     p = F.col("p")
     reason = (
         F.when(~is_object(p), F.lit("not_json"))
         .when(p.sha.isNull(), F.lit("missing_key"))
         .when(~(readable(p.commit.author.date) & readable(p.commit.committer.date)), F.lit("bad_timestamp"))
     )
-    return with_parsed(lines, COMMIT_DOC).withColumn("reason", reason)
+    return with_parsed(lines, schema).withColumn("reason", reason)
 
 
 def good_commits(lines: DataFrame) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.operators.forecast import (
-    PER_REPO_SCHEMA, error_percentiles, fit, fit_and_score_group, predict, prediction_rows,
+    FEATURES, MISSING_LAG, PER_REPO_SCHEMA, error_percentiles, fit, fit_and_score_group, predict, prediction_rows,
 )
 from forgelake.plans.commit_stats import daily_repo_commit_counts
 from forgelake.plans.series import daily_counts, features, holdout, require_rows
@@ -80,6 +83,27 @@ def naive_lag1_error_percentiles(spark: SparkSession, tables_dir: str) -> DataFr
     return error_percentiles(naive_lag1_forecast(spark, tables_dir))
 
 
+def forecast_next_week(spark: SparkSession, tables_dir: str, days: int = 7, max_iter: int = MAX_ITER) -> DataFrame:
+    """The days after the collected history, each predicted from the ones before it.
+
+    The forecaster is fitted on the whole series.  From the second day on, the lags are
+    predictions, so days are predicted one after the other, on the model itself.
+    """
+    series = features(require_rows(daily_counts(commit_lines(spark, tables_dir)), "forecast_next_week")).persist()
+    regression = fit(series, max_iter=max_iter).stages[-1]
+    known = series.orderBy(F.desc("commit_date")).limit(2).collect()
+    series.unpersist()
+    counts, rows = [float(r.commit_count) for r in known], []
+    for k in range(1, days + 1):
+        day = known[0].commit_date + dt.timedelta(days=k)
+        lag1, lag2 = [*counts, None][:2]
+        values = {"commit_epoch": (day - dt.date(1970, 1, 1)).days * 86400, "commit_count_lag1": lag1, "commit_count_lag2": lag2, "dow": day.weekday()}
+        predicted = regression.predict(Vectors.dense([MISSING_LAG if values[f] is None else values[f] for f in FEATURES]))
+        rows.append((day, day.weekday(), lag1, lag2, predicted))
+        counts.insert(0, predicted)
+    return spark.createDataFrame(rows, "date date, dow int, commit_count_lag1 double, commit_count_lag2 double, prediction double")
+
+
 def per_repo_forecast(spark: SparkSession, tables_dir: str, min_rows: int = 60) -> DataFrame:
     """One ridge forecaster per repository with at least ``min_rows`` days of history.
 

@@ -140,10 +140,11 @@ def open_issue_backlog(spark: SparkSession, tables_dir: str, start: dt.date = dt
 def issue_time_to_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per repository: closed issues and exact p50/p90 of hours from opening to closing."""
     cur = latest_revision(history(spark, tables_dir, "repo", "state", "created_at", "closed_at"))
-    closed = cur.where((F.col("state") == "closed") & F.col("closed_at").isNotNull() & F.col("created_at").isNotNull())
+    closed = cur.where((F.col("state") == "closed") & F.col("closed_at").isNotNull())
     hours = closed.select("repo", hours_between("created_at", "closed_at").alias("hours"))
-    pct = exact_percentiles(hours, ["repo"], "hours", {"p50_hours": 0.5, "p90_hours": 0.9})
-    return pct.select("repo", F.col("n").alias("closed_issues"), "p50_hours", "p90_hours")
+    pct = exact_percentiles(hours, ["repo"], "hours", {"p50_hours": 0.5, "p90_hours": 0.9}).withColumnRenamed("repo", "of")
+    counts = closed.groupBy("repo").agg(F.count("*").alias("closed_issues"))  # one without created_at counts, too
+    return counts.join(pct, F.col("repo").eqNullSafe(F.col("of")), "left").select("repo", "closed_issues", "p50_hours", "p90_hours")
 
 
 def reopened_issues(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,6 +35,11 @@ COMMIT_DOC = T.StructType([
     T.StructField(CORRUPT, _S),
 ])
 
+#: As ``COMMIT_DOC``, with the commit's message.
+COMMIT_MESSAGE_DOC = T.StructType([
+    f if f.name != "commit" else T.StructField("commit", T.StructType([*f.dataType.fields, T.StructField("message", _S)]))
+    for f in COMMIT_DOC.fields])
+
 #: Only the committer date of a commit document, for day keys.
 COMMITTER_DATE_DOC = T.StructType([
     T.StructField("commit", T.StructType([T.StructField("committer", _struct("date"))])),
