@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from forgelake.functions.dates import day_from_text, local_ts, readable
 from forgelake.functions.json import is_object, with_parsed
-from forgelake.operators.keyed import pick_first
+from forgelake.operators.keyed import pick_first, pick_first_or_tied
 from forgelake.schemas import ACCOUNT, COMMIT_DOC
 
 ACCOUNT_FIELDS = [f.name for f in ACCOUNT.fields]
@@ -68,6 +68,12 @@ def commits_from_good(good: DataFrame, columns: list[str] | None = None) -> Data
     return pick_first(rows, ["sha"], ["written_at", "repo", "doc"], keep).select("sha", *keep)
 
 
+def untied_commits(good: DataFrame) -> DataFrame:
+    """``commits_from_good`` without reading document texts; where they would decide, ``tied`` is set."""
+    keep = [c for c in COMMIT_COLUMNS if c != "sha"]
+    return pick_first_or_tied(commit_fields(good), ["sha"], ["written_at", "repo"], keep)
+
+
 def account_occurrences(parsed: DataFrame) -> DataFrame:
     """Author and committer accounts of good lines with a non-null id, one row per role.
 

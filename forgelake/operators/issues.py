@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.dates import day_from_text, local_ts, readable, wall_time
 from forgelake.functions.json import is_object, with_parsed
-from forgelake.operators.keyed import pick_first
+from forgelake.operators.keyed import pick_first, pick_first_or_tied
 from forgelake.schemas import ISSUE_DOC
 
 ISSUE_COLUMNS = [
@@ -132,6 +132,14 @@ def issues_from_good(good: DataFrame, keep_flag: bool = False, columns: list[str
     return picked.select(*cols)
 
 
+def untied_issues(good: DataFrame, copies_included: bool = False) -> DataFrame:
+    """``issues_from_good`` with ``synthetic``, without reading document texts; where they would decide, ``tied`` is set."""
+    fetched = revisions_from_good(good)
+    candidates = with_included_open(fetched) if copies_included else with_synthetic_open(fetched)
+    return pick_first_or_tied(candidates, ["id", "updated_at"], ["synthetic", "written_at", "source_updated_at"],
+                              [c for c in ISSUE_COLUMNS if c not in ("id", "updated_at")] + ["synthetic"])
+
+
 def fetched_history(lines: DataFrame, columns: list[str]) -> DataFrame:
     """``columns`` of fetched revisions only (no copies), one per ``(id, updated_at)`` chosen as in the load."""
     rows = fetched_revisions(lines).withColumn("pull_request", F.col("p.pull_request")).drop("p")

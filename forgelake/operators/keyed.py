@@ -40,6 +40,22 @@ def pick_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     )
 
 
+def pick_first_or_tied(df: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str]) -> DataFrame:
+    """As ``pick_first``, with ``tied``: whether rows with other payloads are equally first.
+
+    Two minima tell: by order and payload hash, and by order and the hash's complement.  They
+    end at the same hash exactly when all first rows carry the same payload.
+    """
+    values = [F.col(c) for c in payload]
+    same = F.xxhash64(*values, *[v.isNull() for v in values])
+    by = F.struct(*order)
+    best = F.min(F.struct(by.alias(_ORDER), same.alias("same"), F.struct(*payload).alias(_ROW))).alias("__best")
+    other = F.min(F.struct(by.alias(_ORDER), F.bitwise_not(same).alias("other"))).alias("__other")
+    return df.groupBy(*keys).agg(best, other).select(
+        *keys, *[F.col(f"__best.{_ROW}.{c}").alias(c) for c in payload],
+        (F.col("__best.same") != F.bitwise_not(F.col("__other.other"))).alias("tied"))
+
+
 def require_keys(df: DataFrame, keys: Sequence[str], table: str) -> None:
     """Raise when any key column is null: a keyed table cannot store such a row."""
     cond = None

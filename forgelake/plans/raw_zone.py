@@ -153,35 +153,32 @@ SPLIT_BUCKET_HEX = 4
 def seeded_split(rows: DataFrame, identity: list[str], portion: float, seed: int) -> DataFrame:
     """Add ``split``: exactly ``floor(portion * n)`` rows 'train', the rest 'test'.
 
-    Rows are ordered by ``md5(seed:identity)``; identical rows are counted once
-    with their number of copies (partial aggregation collapses them before the
-    shuffle).  Per-bucket counts over hash prefixes locate the cut; only the
-    bucket holding it is ranked row by row.
+    Rows are ordered by ``md5(seed:identity)``.  Counts over hash prefixes, at most 65,536,
+    tell in which of them the cut lies, and the counts of that one's hashes tell where.  Every
+    row is then labelled where it is read; only copies of the row at the cut are counted out.
     """
-    key = F.md5(F.concat_ws("\u0001", F.lit(str(seed)), *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000"))
-                                                           for c in identity]))
-    others = list(rows.columns)
-    groups = rows.withColumn("__key", key).groupBy("__key").agg(
-        F.count("*").alias("__c"), F.first(F.struct(*others)).alias("__r"))
-    groups = groups.withColumn("__bucket", F.substring("__key", 1, SPLIT_BUCKET_HEX))
-    buckets = groups.groupBy("__bucket").agg(F.sum("__c").alias("__bn"))
-    total = buckets.agg(F.sum("__bn")).first()[0] or 0
-    cut = math.floor(portion * total + 1e-9)
-    w = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("__before", F.coalesce(F.sum("__bn").over(w), F.lit(0)))
-    g = groups.join(buckets, "__bucket")
-    wk = Window.partitionBy("__bucket").orderBy("__key").rowsBetween(Window.unboundedPreceding, -1)
-    inside = F.col("__before") + F.coalesce(F.sum("__c").over(wk), F.lit(0))
-    boundary = (F.col("__before") < cut) & (F.col("__before") + F.col("__bn") > cut)
-    simple = g.where(~boundary).withColumn(
-        "__train", F.when(F.col("__before") + F.col("__bn") <= cut, F.col("__c")).otherwise(F.lit(0)))
-    edge = g.where(boundary).withColumn("__start", inside).withColumn(
-        "__train", F.least(F.greatest(F.lit(cut) - F.col("__start"), F.lit(0)), F.col("__c"))).drop("__start")
-    assigned = simple.unionByName(edge)
-    # Copies are generated by a narrow explode that streams into the next step.
-    copies = assigned.withColumn("__i", F.explode(F.sequence(F.lit(0), F.col("__c") - 1)))
-    return copies.select(F.when(F.col("__i") < F.col("__train"), "train").otherwise("test").alias("split"),
-                         *[F.col(f"__r.{c}").alias(c) for c in others])
+    key = F.md5(F.concat_ws("\u0001", F.lit(str(seed)), *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in identity]))
+    keyed, others = rows.withColumn("__key", key), list(rows.columns)
+    prefix = F.substring("__key", 1, SPLIT_BUCKET_HEX)
+    counts = sorted(keyed.groupBy(prefix.alias("prefix")).count().collect())
+    total = sum(n for _, n in counts)
+    cut, before, edge = math.floor(portion * total + 1e-9), 0, None
+    for name, n in counts:
+        if before + n > cut:
+            edge = name
+            break
+        before += n
+    if edge is None:
+        return rows.select(F.lit("train").alias("split"), *others)
+    hashes = keyed.where(prefix == edge).groupBy("__key").agg(F.count("*").alias("copies"))
+    passed = F.lit(before) + F.sum("copies").over(Window.orderBy("__key"))
+    at, copies, passed_at = hashes.withColumn("passed", passed).where(F.col("passed") > cut).orderBy("__key").first()
+    label = F.when(F.col("__key") < at, "train").otherwise("test").alias("split")
+    one = keyed.where(F.col("__key") == at).groupBy("__key").agg(F.first(F.struct(*others)).alias("row"))
+    of_cut = one.select("row", F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy"))
+    train = cut - (passed_at - copies)
+    return keyed.where(F.col("__key") != at).select(label, *others).unionByName(
+        of_cut.select(F.when(F.col("copy") <= train, "train").otherwise("test").alias("split"), "row.*"))
 
 
 def export_rows(lines: DataFrame) -> DataFrame:

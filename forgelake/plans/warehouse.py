@@ -1,14 +1,17 @@
 """Warehouse loads: commits, users and issues from raw lines, insert-if-absent.
 
-``load_batch`` stages the raw lines once (parsed and persisted), computes the
-new rows of every target, checks them, and only then writes, so a failure in
-one target leaves all tables unchanged.  A dry run computes the same counts and
+``load_batch`` parses the raw lines once and persists the fields that it needs;
+document texts are kept of bad lines only.  It computes the new rows of every
+target, checks them, and only then writes, so a failure in one target leaves all
+tables unchanged.  A dry run computes the same counts and
 writes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forgelake.functions.dates import instant, utc_day
-from forgelake.operators.commits import commits_from_good, parse_commits, users_from_good
-from forgelake.operators.issues import issues_from_good, parse_issues
+from forgelake.operators.commits import commits_from_good, good_commits, parse_commits, untied_commits, users_from_good
+from forgelake.operators.issues import good_issues, issues_from_good, parse_issues, untied_issues
 from forgelake.operators.quarantine import bad_lines
 from forgelake.session import new_run_dir
 from forgelake.sinks.files import path_exists
@@ -31,10 +34,35 @@ LOAD_COUNTS = T.StructType([
 ])
 
 
-def _source_stats(parsed: DataFrame) -> tuple[int, int, int]:
-    row = parsed.agg(F.count_distinct("path"), F.count("*"),
-                     F.count(F.when(F.col("reason").isNotNull(), 1))).first()
-    return int(row[0]), int(row[1]), int(row[2])
+def _look_over(sources: dict[str, tuple[DataFrame, DataFrame]]) -> dict[str, list[int]]:
+    """Per source of parsed lines and rows one per key: files, lines, bad lines, and keys that only texts decide.
+
+    One job for all, which also fills the persisted frames.
+    """
+    parts = []
+    for name, (parsed, first) in sources.items():
+        parts += [parsed.agg(F.lit(name), F.count_distinct("path"), F.count("*"), F.count(F.when(F.col("reason").isNotNull(), 1)), F.lit(0)),
+                  first.agg(F.lit(name), F.lit(0), F.lit(0), F.lit(0), F.count_if("tied"))]
+    found = {name: [0] * 4 for name in sources}
+    for name, *values in reduce(DataFrame.union, parts).collect() if parts else []:
+        found[name] = [x + y for x, y in zip(found[name], values)]
+    return found
+
+
+def _narrow(parsed: DataFrame) -> DataFrame:
+    """Parsed lines without the text of good ones."""
+    return parsed.withColumn("doc", F.when(F.col("reason").isNotNull(), F.col("doc"))).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _decided(first: DataFrame, ties: int, keys: list[str], again: Callable[[Callable[[DataFrame], DataFrame]], DataFrame]) -> DataFrame:
+    """Rows one per key; keys whose first rows tie are picked anew by ``again``, which reads the texts of their lines.
+
+    ``again`` takes a function that keeps the rows of tied keys.
+    """
+    if not ties:
+        return first.drop("tied")
+    tied = first.where("tied").select(*keys)
+    return first.where(~F.col("tied")).drop("tied").unionByName(again(lambda rows: rows.join(tied, keys, "left_semi")))
 
 
 def load_batch(wh: Warehouse, commit_src: DataFrame | None, issue_src: DataFrame | None,
@@ -52,26 +80,35 @@ def load_batch(wh: Warehouse, commit_src: DataFrame | None, issue_src: DataFrame
     wh.ensure()
     load_id = load_id or new_load_id()
     parts: dict[str, DataFrame] = {}
-    stats: dict[str, tuple[int, int, int]] = {}
-    persisted = []
-    quarantine = None
+    stats: dict[str, list[int]] = {}
+    sources: dict[str, tuple[DataFrame, DataFrame]] = {}
+    if commit_src is not None:
+        parsed = _narrow(parse_commits(commit_src))
+        sources["commit"] = parsed, untied_commits(parsed.where(F.col("reason").isNull())).persist(StorageLevel.MEMORY_AND_DISK)
+    if issue_src is not None:
+        parsed = _narrow(parse_issues(issue_src))
+        sources["issue"] = parsed, untied_issues(parsed.where(F.col("reason").isNull()), copies_included).persist(StorageLevel.MEMORY_AND_DISK)
+    found = _look_over(sources)
     if commit_src is not None:
-        pc = parse_commits(commit_src).persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(pc)
-        good = pc.where(F.col("reason").isNull())
-        parts["commits"] = wh.new_rows("commits", wh.without_erased("commits", commits_from_good(good)))
-        parts["users"] = wh.new_rows("users", wh.without_erased("users", users_from_good(good)))
-        stats["commits"] = stats["users"] = _source_stats(pc)
-        quarantine = bad_lines(pc, "commit")
+        parsed, first = sources["commit"]
+        *stats["commits"], ties = found["commit"]
+        stats["users"] = stats["commits"]
+        texts = lambda tied: commits_from_good(tied(good_commits(commit_src).withColumn("sha", F.col("p.sha"))))
+        parts["commits"] = wh.new_rows("commits", wh.without_erased("commits", _decided(first, ties, ["sha"], texts)))
+        parts["users"] = wh.new_rows("users", wh.without_erased("users", users_from_good(parsed.where(F.col("reason").isNull()))))
     if issue_src is not None:
-        pi = parse_issues(issue_src).persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(pi)
-        good = pi.where(F.col("reason").isNull())
-        batch = issues_from_good(good, keep_flag=True, copies_included=copies_included).select(*STORED["issues"].fieldNames())
-        parts["issues"] = wh.new_rows("issues", batch)
-        stats["issues"] = _source_stats(pi)
-        q = bad_lines(pi, "issue")
-        quarantine = q if quarantine is None else quarantine.unionByName(q)
+        first = sources["issue"][1]
+        *stats["issues"], ties = found["issue"]
+
+        def issue_texts(tied: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            # All revisions of issues with a tied key are picked from, as a copy's key isn't its line's own.
+            lines = good_issues(issue_src).withColumn("id", F.col("p.id"))
+            some = lines.join(first.where("tied").select("id").distinct(), "id", "left_semi").drop("id")
+            return tied(issues_from_good(some, keep_flag=True, copies_included=copies_included).drop("written_at"))
+
+        parts["issues"] = wh.new_rows("issues", _decided(first, ties, ["id", "updated_at"], issue_texts).select(*STORED["issues"].fieldNames()))
+    bad = [bad_lines(parsed, kind) for kind, (parsed, _) in sources.items()]
+    quarantine = reduce(DataFrame.unionByName, bad) if bad else None
     if quarantine is not None:
         if wh.is_empty("quarantine"):
             parts["quarantine"] = quarantine
@@ -88,7 +125,7 @@ def load_batch(wh: Warehouse, commit_src: DataFrame | None, issue_src: DataFrame
             counts = {t: df.count() for t, df in parts.items()}
         counts.update({t: 0 for t in done})
     finally:
-        for df in persisted:
+        for df in (df for pair in sources.values() for df in pair):
             df.unpersist()
     rows = [(t, *stats[t], counts[t]) for t in ("commits", "users", "issues") if t in stats]
     return spark.createDataFrame(rows, LOAD_COUNTS)

@@ -157,8 +157,9 @@ class Warehouse:
         keys = KEYS[table]
         if table != "issues":
             return new_keys(batch, self.stored(table), keys)
-        stored = self.stored("issues")
-        unseen = new_keys(batch, stored, keys)
+        # Only stored rows that share a key with the batch are looked at further.
+        stored = self.stored("issues").select(*keys, "synthetic").join(batch.select(*keys).distinct(), keys, "left_semi")
+        unseen = batch.join(stored.select(*keys), keys, "left_anti")
         # A fetched revision replaces a stored synthetic copy of the same key.
         copies_only = stored.groupBy(*keys).agg(F.min("synthetic").alias("__min")).where("__min = 1")
         upgrades = batch.where(F.col("synthetic") == 0).join(copies_only.select(*keys), keys, "left_semi")
