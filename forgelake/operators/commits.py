@@ -7,11 +7,11 @@ missing or readable date-times.  Bad lines are quarantined with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forgelake.functions.dates import day_from_text, local_ts, readable
+from forgelake.functions.dates import local_ts, readable
 from forgelake.functions.json import is_object, with_parsed
 from forgelake.operators.keyed import pick_first, pick_first_or_tied
 from forgelake.schemas import ACCOUNT, COMMIT_DOC
@@ -107,8 +107,3 @@ def users_from_good(good: DataFrame, columns: list[str] | None = None) -> DataFr
     keep = [c for c in (columns or USER_COLUMNS) if c != "id"]
     picked = pick_first(occ, ["id"], ["written_at", "path", "login"], keep)
     return picked.select("id", *keep) if columns else picked.select(*USER_COLUMNS)
-
-
-def committer_day(parsed: DataFrame) -> Column:
-    """The committer date's day as written (first ten characters)."""
-    return day_from_text(F.col("p.commit.committer.date"))

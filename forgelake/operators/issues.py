@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.dates import day_from_text, local_ts, readable, wall_time
+from forgelake.functions.dates import local_ts, readable, wall_time
 from forgelake.functions.json import is_object, with_parsed
 from forgelake.operators.keyed import pick_first, pick_first_or_tied
 from forgelake.schemas import ISSUE_DOC
@@ -205,7 +205,3 @@ def snapshots(history: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
         .withColumn("date", F.explode(F.sequence(F.col("__lo"), F.col("__hi"))))
         .select(*SNAPSHOT_COLUMNS)
     )
-
-
-def updated_day(parsed: DataFrame):
-    return day_from_text(F.col("p.updated_at"))

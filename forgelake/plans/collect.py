@@ -2,8 +2,8 @@
 
 The repository list is small (one line per repository to collect), so its
 keys become the source's partition list; the documents themselves are fetched
-on executors and written straight to the raw zone (every Spark action would
-fetch again, so the data is landed before anything else reads it).  Synthetic
+on executors and stored at once, as every Spark action would fetch again.
+Repositories that the API doesn't know are listed beside the zone.  Synthetic
 open revisions of closed issues are added at load time, not here, so the raw
 zone holds only fetched documents.
 """
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from forgelake.operators.repos import repo_list_keys
 from forgelake.plans.raw_zone import commit_day, issue_day
+from forgelake.session import new_run_dir, ship_package
+from forgelake.sinks.files import replace_on_success
 from forgelake.sinks.raw_zone import write_daily_jsonl, write_jsonl
 from forgelake.sources.raw_zone import read_daily_jsonl
-from forgelake.session import ship_package
 from forgelake.sources.forge_api import register
 
 #: The collector's default window: the last three days.
@@ -55,10 +56,25 @@ def fetch(spark: SparkSession, repo_list: DataFrame, kind: str, since: str | Non
     return reader.load()
 
 
+def _documents(fetched: DataFrame, destination: str) -> DataFrame:
+    """The documents of a fetch, which is run once; repositories that weren't found are listed in ``<destination>.missing``."""
+    spark, stored = fetched.sparkSession, new_run_dir(fetched.sparkSession, "fetched")
+    fetched.write.parquet(stored)
+    rows = spark.read.schema(fetched.schema).parquet(stored)
+    missing = rows.where("kind = 'missing'").select("repo", F.col("fetched_at").alias("asked_at"))
+    replace_on_success(spark, missing.coalesce(1).write, f"{destination}.missing", "parquet")
+    return rows.where("doc is not null")
+
+
+def missing_repositories(spark: SparkSession, destination: str) -> DataFrame:
+    """Repositories that the last collection into ``destination`` asked for in vain: repo, asked_at."""
+    return spark.read.schema("repo string, asked_at timestamp").parquet(f"{destination}.missing")
+
+
 def collect_commits(spark: SparkSession, repo_list: DataFrame, destination: str, since: str, until: str,
                     **options: str) -> DataFrame:
     """Fetch commits in the window and land them by committer day; returns the landed zone."""
-    docs = fetch(spark, repo_list, "commits", since, until, **options)
+    docs = _documents(fetch(spark, repo_list, "commits", since, until, **{"missing": "report", **options}), destination)
     write_daily_jsonl(docs.select("doc", commit_day().alias("day")), destination)
     return read_daily_jsonl(spark, destination)
 
@@ -66,13 +82,13 @@ def collect_commits(spark: SparkSession, repo_list: DataFrame, destination: str,
 def collect_issues(spark: SparkSession, repo_list: DataFrame, destination: str, since: str, until: str,
                    **options: str) -> DataFrame:
     """Fetch issues and pull requests updated in the window (all states) and land them by updated day."""
-    docs = fetch(spark, repo_list, "issues", since, until, **options)
+    docs = _documents(fetch(spark, repo_list, "issues", since, until, **{"missing": "report", **options}), destination)
     write_daily_jsonl(docs.select("doc", issue_day().alias("day")), destination)
     return read_daily_jsonl(spark, destination)
 
 
 def collect_repositories(spark: SparkSession, repo_list: DataFrame, destination: str, **options: str) -> DataFrame:
     """Fetch one metadata document per repository and replace the repositories file."""
-    docs = fetch(spark, repo_list, "repos", **options)
+    docs = _documents(fetch(spark, repo_list, "repos", **{"missing": "report", **options}), destination)
     write_jsonl(docs, destination)
     return spark.read.text(destination).select(F.col("value").alias("doc"))

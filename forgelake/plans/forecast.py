@@ -13,7 +13,7 @@ from forgelake.operators.forecast import (
     FEATURES, MISSING_LAG, PER_REPO_SCHEMA, error_percentiles, fit, fit_and_score_group, predict, prediction_rows,
 )
 from forgelake.plans.commit_stats import daily_repo_commit_counts
-from forgelake.plans.series import daily_counts, features, holdout, require_rows
+from forgelake.plans.series import features, holdout, required_counts
 from forgelake.session import new_run_dir, ship_package
 from forgelake.sinks.files import replace_on_success
 from forgelake.sources.lines import commit_lines
@@ -23,7 +23,7 @@ MAX_ITER = 30
 
 
 def split_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    series = require_rows(daily_counts(commit_lines(spark, tables_dir)), "commit_features")
+    series = required_counts(commit_lines(spark, tables_dir), "commit_features")
     return holdout(features(series))
 
 
@@ -89,7 +89,7 @@ def forecast_next_week(spark: SparkSession, tables_dir: str, days: int = 7, max_
     The forecaster is fitted on the whole series.  From the second day on, the lags are
     predictions, so days are predicted one after the other, on the model itself.
     """
-    series = features(require_rows(daily_counts(commit_lines(spark, tables_dir)), "forecast_next_week")).persist()
+    series = features(required_counts(commit_lines(spark, tables_dir), "forecast_next_week")).persist()
     regression = fit(series, max_iter=max_iter).stages[-1]
     known = series.orderBy(F.desc("commit_date")).limit(2).collect()
     series.unpersist()

@@ -9,6 +9,7 @@ whole report is computed when any check failed.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,16 +55,22 @@ def files_written_on(lines: DataFrame, run_day: dt.date) -> DataFrame:
     return lines.where(utc_day("written_at") == F.lit(run_day)).select("path").distinct()
 
 
+def listed_files_report(lines: DataFrame, listed: DataFrame) -> DataFrame:
+    """The commit suite over the listed files (``path``), each judged on all its lines; others in the list are ignored."""
+    return commit_batch_report(lines.join(listed, "path", "left_semi"))
+
+
 def validate_commit_files(spark: SparkSession, tables_dir: str, run_day: dt.date = dt.date(2024, 6, 2)) -> DataFrame:
     """The commit suite over the batches one collection run wrote, each judged on all its lines."""
     lines = commit_lines(spark, tables_dir)
-    listed = files_written_on(lines, run_day)
-    return commit_batch_report(lines.join(listed, "path", "left_semi"))
+    return listed_files_report(lines, files_written_on(lines, run_day))
 
 
-def run_file_validation(spark: SparkSession, tables_dir: str, run_day: dt.date) -> DataFrame:
-    """Check the batches that one run wrote, then raise naming all that failed: the gate of a daily run."""
-    report = validate_commit_files(spark, tables_dir, run_day).cache()
+def run_file_validation(spark: SparkSession, tables_dir: str, files: dt.date | Iterable[str]) -> DataFrame:
+    """Check the given files, or those that one run wrote, then raise naming all that failed: the gate of a daily run."""
+    lines = commit_lines(spark, tables_dir)
+    listed = files_written_on(lines, files) if isinstance(files, dt.date) else spark.createDataFrame([(f,) for f in files], "path string")
+    report = listed_files_report(lines, listed).cache()
     raise_on_failures(report, "path", "commit files")
     return report
 

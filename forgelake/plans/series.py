@@ -9,8 +9,6 @@ aggregation that never moves documents.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,16 +20,26 @@ from forgelake.sources.lines import commit_lines
 LAGS = (1, 2, 7, 30)
 
 
+def committer_days(lines: DataFrame) -> DataFrame:
+    """The committer day of every line that has one: ``commit_date``."""
+    p = F.col("p")
+    day = day_from_text(p.getField("commit").getField("committer").getField("date"))
+    return (with_parsed(lines.select("doc"), COMMITTER_DATE_DOC).select(F.when(is_object(p), day).alias("commit_date"))
+            .where(F.col("commit_date").isNotNull()))
+
+
 def daily_counts(lines: DataFrame) -> DataFrame:
     """Lines per committer day (first ten characters of ``commit.committer.date``).
 
     Every line counts, repeats and forks included: this is a count of lines.
     """
-    p = F.col("p")
-    day = day_from_text(p.getField("commit").getField("committer").getField("date"))
-    return (with_parsed(lines.select("doc"), COMMITTER_DATE_DOC).select(F.when(is_object(p), day).alias("commit_date"))
-            .where(F.col("commit_date").isNotNull())
-            .groupBy("commit_date").agg(F.count("*").alias("commit_count")))
+    return committer_days(lines).groupBy("commit_date").agg(F.count("*").alias("commit_count"))
+
+
+def required_counts(lines: DataFrame, what: str) -> DataFrame:
+    """``daily_counts`` of lines that hold at least one date; the search for one stops at the first."""
+    require_rows(committer_days(lines), what)
+    return daily_counts(lines)
 
 
 def with_lags(series: DataFrame, value: str = "commit_count", order: str = "commit_date",
@@ -75,15 +83,10 @@ def commit_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def commit_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    series = require_rows(daily_counts(commit_lines(spark, tables_dir)), "commit_features")
+    series = required_counts(commit_lines(spark, tables_dir), "commit_features")
     return features(series).orderBy("commit_date")
 
 
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = commit_features(spark, tables_dir)
     return holdout(feats).select("commit_date", "split").orderBy("commit_date")
-
-
-def test_size(n: int, fraction: float = 0.1) -> int:
-    """Rows held out from ``n``: ``ceil(fraction * n)``."""
-    return math.ceil(fraction * n - 1e-9)

@@ -88,9 +88,3 @@ def ship_package(spark: SparkSession) -> None:
     paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
     if PACKAGE_PARENT not in paths:
         env["PYTHONPATH"] = os.pathsep.join([PACKAGE_PARENT, *paths])
-
-
-def ensure_checkpoint_dir(spark: SparkSession, folder: str) -> None:
-    """Set the checkpoint folder for ``Dataset.checkpoint`` when none is set yet."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)

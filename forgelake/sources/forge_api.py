@@ -16,7 +16,8 @@ Options:
 - ``per_page``: page size, default 100
 - ``token_env``: environment variable holding a bearer token, default ``FORGE_TOKEN``
   (read on the executor, never passed as an option that could be logged)
-- ``missing``: ``skip`` (default) or ``fail`` for repositories that answer 404
+- ``missing``: ``skip`` (default), ``report`` or ``fail`` for repositories that answer 404;
+  ``report`` gives one row of kind ``missing`` without a document
 - ``max_retries``: retries on rate limiting (429, or 403 with no remaining quota)
 - ``transport``: ``module:callable`` taking the options and returning a function
   ``(url, params, headers) -> (status, headers, body)``; defaults to ``urllib``
@@ -126,7 +127,9 @@ class ForgeApiReader(DataSourceReader):
                 attempt += 1
                 time.sleep(min(2 ** attempt, 60))
                 status, resp_headers, body = get(url, params, headers)
-            if status == 404 and self.options.get("missing", "skip") == "skip":
+            if status == 404 and self.options.get("missing", "skip") != "fail":
+                if self.options.get("missing") == "report":
+                    yield (partition.repo, "missing", None, dt.datetime.now(dt.timezone.utc))
                 return
             if status != 200:
                 raise ForgeApiError(f"{partition.repo}: HTTP {status} for {url}")

@@ -37,3 +37,5 @@ def test_collect_lands_documents_by_day(spark):
         ("2024-01-01", "a1", "o/a"), ("2024-01-02", "a2", "o/a")]
     issues = collect.collect_issues(spark, repos, f"{root}/issues", since, until, **opts).collect()
     assert [(r.day.isoformat(), json.loads(r.doc)["state"]) for r in issues] == [("2024-01-03", "closed")]
+    for kind in ("commits", "issues"):
+        assert [r.repo for r in collect.missing_repositories(spark, f"{root}/{kind}").collect()] == ["o/gone"]

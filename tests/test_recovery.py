@@ -135,5 +135,8 @@ def test_checks_of_files_and_repositories_raise_with_every_failure(spark, tmp_pa
     lines_df(spark, [("repositories/data.json", RUN, '{"id": 1, "name": "a", "full_name": "o/a"}')]).write.parquet(f"{tmp_path}/repo_lines.parquet")
     with pytest.raises(ValueError, match=commit_path(DAY)):
         run_file_validation(spark, str(tmp_path), RUN.date())
+    with pytest.raises(ValueError, match=commit_path(DAY)):
+        run_file_validation(spark, str(tmp_path), [commit_path(DAY), "commits/None/data.json", "notes.txt"])
+    assert run_file_validation(spark, str(tmp_path), ["commits/1999/01/01/data.json"]).count() == 0
     with pytest.raises(ValueError, match="owner, private"):
         run_repository_validation(spark, str(tmp_path))
