@@ -5,8 +5,8 @@ are found by pattern.  Any other long run of key characters is scored by two
 first-order Markov models, one of random strings and one of ordinary identifiers;
 a run is reported when the log-likelihood ratio says random.  Both models are
 counted from labelled strings: the random one from known secrets and from generated
-keys of all usual alphabets, the ordinary one from the words of the texts and usual
-identifiers.  How high the ratio must be follows from the scores of keys that the models
+keys of all usual alphabets, the ordinary one from the words of the texts, usual
+identifiers, and such names joined as paths, constants and camel-case names are.  How high the ratio must be follows from the scores of keys that the models
 have not seen.
 
 Most texts hold no run long enough to matter: numpy finds the rows that do, and only
@@ -67,6 +67,9 @@ KEYS = 400
 #: How often each usual identifier counts beside the words of the texts.
 IDENTIFIER_WEIGHT = 100
 
+#: Names joined in each usual way, and how often each counts.
+NAMES, NAME_WEIGHT = 4000, 10
+
 #: Weight, in observed pairs, of a symbol's overall frequency in its frequency after another one.
 PRIOR = 10.0
 
@@ -143,12 +146,13 @@ def labelled_strings(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Da
     def strings(batch: pa.RecordBatch) -> pa.RecordBatch:
         values, secret = [], []
         for text in batch.column(0).to_pylist():
-            text = text or ""
-            for start, end, kind in known_spans(text):
+            text, rest, at = text or "", [], 0
+            for start, end, kind in sorted(known_spans(text)):
                 values.append(ASSIGN.match(text, start)[2] if kind == "assign" else text[start:end])
-                text = text[:start] + " " * (end - start) + text[end:]
                 secret.append(True)
-            words = WORDY.findall(text)
+                rest.append(text[at:start])
+                at = max(at, end)
+            words = WORDY.findall(" ".join([*rest, text[at:]]))
             values += words
             secret += [False] * len(words)
         return pa.RecordBatch.from_arrays([pa.array(values, pa.string()), pa.array(secret, pa.bool_())], ["value", "secret"])
@@ -168,6 +172,19 @@ def usual_identifiers() -> list[str]:
     return sorted(names) + [c * 40 for c in "+/_=-"]
 
 
+def joined_names(n: int = NAMES, seed: int = 1) -> list[str]:
+    """Words of the usual identifiers, joined at random: ``n`` paths, constants, camel-case names and so on of each form."""
+    rng, out = random.Random(seed), []
+    words = sorted({w.lower() for name in usual_identifiers() for w in re.findall("[A-Z]?[a-z]+", name) if len(w) > 1})
+    for _ in range(n):
+        part = rng.choices(words, k=rng.randint(2, 6))
+        title = [w.title() for w in part]
+        path = "/".join(part)
+        out += [path, f"/{path}", f"{path}/{rng.randint(1, 2030)}/{part[0]}", "_".join(part), "_".join(part).upper(),
+                "-".join(part), "-".join(title), part[0] + "".join(title[1:]), "".join(title)]
+    return out
+
+
 def held_out_limit(models: Models) -> float:
     """The highest ratio, up to ``RATIO``, that enough keys of every alphabet exceed at the shortest length.
 
@@ -181,6 +198,7 @@ def held_out_limit(models: Models) -> float:
 def trained(documents: DataFrame) -> Models:
     """Models for these documents, with the limit that held-out keys give."""
     known = [(k, True, 1) for k in generated_keys()] + [(k, False, IDENTIFIER_WEIGHT) for k in usual_identifiers()]
+    known += [(k, False, NAME_WEIGHT) for k in joined_names()]
     known = documents.sparkSession.createDataFrame(known, "value string, secret boolean, times int").select(
         "value", "secret", F.explode(F.sequence(F.lit(1), "times"))).select("value", "secret")
     models = fit(labelled_strings(documents).unionByName(known))
@@ -190,9 +208,11 @@ def trained(documents: DataFrame) -> Models:
 def find_spans(text: str, models: Models, ratio: float | None = None) -> list[tuple[int, int, str]]:
     """All spans by start, then kind as listed in ``KINDS``; random runs only outside known spans."""
     found = known_spans(text)
-    taken = list(found)
+    taken, k, reach = sorted(found), 0, 0
     for m in RUN.finditer(text):
-        if m.end() - m.start() >= RUN_LENGTH and not any(a < m.end() and m.start() < b for a, b, _ in taken):
+        while k < len(taken) and taken[k][0] < m.end():
+            reach, k = max(reach, taken[k][1]), k + 1
+        if m.end() - m.start() >= RUN_LENGTH and reach <= m.start():
             if models.ratio(m[0]) > (models.limit if ratio is None else ratio):
                 found.append((*m.span(), "random"))
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2]), x[1]))
@@ -245,5 +265,6 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long")
     listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     return found.select(
-        "doc_id", *[count(k).alias(f"n_{k}") for k in KINDS],
-        F.sha2(listed(F.filter("secrets", lambda x: x["kind"] != "random")), 256).alias("base_sha256"), listed("secrets").alias("spans"))
+        "doc_id", *[count(k).alias(f"n_{k}") for k in KINDS[:3]],
+        F.sha2(listed(F.filter("secrets", lambda x: x["kind"] != "random")), 256).alias("base_sha256"), listed("secrets").alias("spans"),
+        count("random").alias("n_random"))
