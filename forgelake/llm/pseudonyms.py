@@ -20,6 +20,7 @@ other columns are kept; no documents give no rows.
 from __future__ import annotations
 
 import os
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,9 @@ ROUNDS = 8
 #: Steps in which a date is moved on until it fits its way of writing, at most.
 WALK = 256
 
+#: Days from 1900 to 2099.
+DAYS = 73_049
+
 MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December")
 #: The names as they are written, each with its short form; May has none of its own.
 NAMES = [style(m) for style in (str, str.upper, str.lower) for m in (*MONTHS, *(m[:3] for m in MONTHS if m != "May"))]
@@ -132,26 +136,26 @@ def _refilled(value: Column, digits: Column) -> Column:
 
 
 def _moved_day(day: Column, key: str, reverse: bool) -> Column:
-    """A keyed permutation of the days since 1900-01-01, to the end of 2099."""
-    return permuted_number(day, 319, 229, key, reverse)  # 319 * 229 days
+    """A keyed permutation of the days since 1900-01-01, to the end of 2099 and two days more."""
+    return permuted_number(day, 319, 229, key, reverse)  # 319 * 229 is DAYS + 2
 
 
 def _date(day: Column) -> Column:
     return F.date_add(F.lit("1900-01-01").cast("date"), day.cast("int"))
 
 
-def _walked_day(day: Column, fits: Callable[[Column], Column], key: str, reverse: bool) -> Column:
-    """A permutation of those days whose dates fit a way of writing: days are moved on until one fits.
+def _walked_day(day: Column, fits: Callable[[Column], Column], key: str, reverse: bool, steps: int = WALK) -> Column:
+    """A permutation of those days to the end of 2099 whose dates fit a way of writing: days are moved on until one fits.
 
     At least one date in five fits, so that the steps suffice.
     """
     start = F.struct(day.cast("long").alias("day"), F.lit(False).alias("done"))
 
     def step(s: Column, _: Column) -> Column:
-        moved = F.transform(F.array(_moved_day(s["day"], key, reverse)), lambda d: F.struct(d.cast("long").alias("day"), fits(_date(d)).alias("done")))
+        moved = F.transform(F.array(_moved_day(s["day"], key, reverse)), lambda d: F.struct(d.cast("long").alias("day"), (fits(_date(d)) & (d < DAYS)).alias("done")))
         return F.when(s["done"], s).otherwise(F.get(moved, F.lit(0)))
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(WALK)), start, step, lambda s: s["day"])
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda s: s["day"])
 
 
 def _written(number: Column, like: Column) -> Column:
@@ -224,7 +228,8 @@ def pseudonym(value: Column, key: str, reverse: bool = False) -> Column:
     moved = permuted_number(address, 1 << 16, 1 << 16, key, reverse)
     ip = F.concat_ws(".", *[F.pmod(F.shiftright(moved, s), F.lit(256)) for s in (24, 16, 8, 0)])
     day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit("1900-01-01").cast("date"))
-    date = F.date_format(_date(_moved_day(day, key, reverse)), "yyyy-MM-dd")
+    # Two days at most don't fit, so the third step does.
+    date = F.date_format(_date(_walked_day(day, lambda d: F.lit(True), key, reverse, steps=3)), "yyyy-MM-dd")
     payload = F.concat(F.substring(digits, F.lit(1), F.lit(1)), permuted_text(F.substring(digits, F.lit(2), F.length(digits) - 2), key, reverse))
     card = F.transform(F.array(payload), lambda p: F.concat(p, F.pmod(10 - _check_sum(p, 0), F.lit(10)).cast("string")))[0]
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
@@ -252,9 +257,10 @@ def with_pseudonyms(documents: DataFrame, key: str, reverse: bool = False) -> Da
 def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data under pseudonyms, and how many values of each kind it held.
 
-    The key is read from the environment variable PSEUDONYM_KEY.
+    The key is read from the environment variable PSEUDONYM_KEY; without one the run makes
+    its own and forgets it, so that nobody can reverse the result.
     """
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     held = F.col("text").rlike(r"@|\d[ .-]?\d")
     counts = [F.when(held, F.regexp_count("text", F.lit(p))).otherwise(0).cast("long").alias(f"n_{k}") for k, p in PATTERNS.items()]
-    return with_pseudonyms(documents.select("doc_id", "text", *counts), os.environ.get("PSEUDONYM_KEY", "unset"))
+    return with_pseudonyms(documents.select("doc_id", "text", *counts), os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(16))

@@ -3,6 +3,8 @@
 import datetime
 import re
 
+from pyspark.sql import functions as F
+
 from forgelake.llm import pseudonyms as p
 from tests.llm.samples import ODD_TEXTS
 
@@ -77,3 +79,10 @@ def test_numbers_are_permuted(spark):
     from pyspark.sql import functions as F
     got = [r.x for r in spark.range(35).select(p.permuted_number(F.col("id"), 5, 7, "k").alias("x")).collect()]
     assert sorted(got) == list(range(35)) and got != list(range(35))
+
+
+def test_every_day_of_two_centuries_comes_back(spark):
+    days = spark.range(73049).selectExpr("id as doc_id", "cast(date_add(date'1900-01-01', cast(id as int)) as string) as text")
+    hidden = p.with_pseudonyms(days, "unset")
+    assert hidden.agg(F.count_distinct("text"), F.min("text"), F.max("text")).first()[:] == (73049, "1900-01-01", "2099-12-31")
+    assert p.with_pseudonyms(hidden, "unset", reverse=True).exceptAll(days).count() == 0
