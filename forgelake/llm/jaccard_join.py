@@ -23,6 +23,7 @@ null id is in no component; no documents give no rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +32,10 @@ from pyspark.sql import functions as F
 
 from forgelake.llm.components import components, linked_members, saved
 from forgelake.llm.words import SPACED_LOWER, Text, map_batches, mix, shingles, slices, split_words
+from forgelake.session import ship_package
 
-#: A shingle is common if it makes up this share of the documents; at most shingles per document / COMMON are.
-COMMON = 1 / 2000
-
-#: Text bytes in which common shingles are counted at once.
-PIECE_BYTES = 16 << 20
+#: Buckets of shingle hashes whose frequencies order the pivots, and buckets in one row of counts.
+BUCKETS, PART = 1 << 21, 1 << 16
 
 #: Hash cells of the overlap bound.
 CELLS = 64
@@ -48,27 +47,6 @@ RING_MEMBERS = 32
 SENT_IDS = 1_000_000
 
 
-def common_shingles(documents: DataFrame, n: int) -> np.ndarray:
-    """Hashes of the most frequent shingles.  They only order the pivots: a missing one costs time, not links."""
-
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = []
-        for first, end, piece in slices(batch.column(0), PIECE_BYTES):
-            text = pa.LargeStringArray.from_buffers(len(piece), pa.py_buffer(piece.offsets), pa.py_buffer(piece.data))
-            h = np.sort(np.concatenate([shingles(split_words(t, SPACED_LOWER), n)[0] for _, _, t in slices(text)]))
-            starts = np.flatnonzero(np.concatenate(([True], h[1:] != h[:-1]))) if len(h) else np.zeros(0, np.int64)
-            times = np.diff(np.append(starts, len(h)))
-            often = times >= max(4, COMMON * (end - first))
-            found.append((h[starts[often]].view(np.int64), times[often]))
-        keys, times = (np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.int64) for k in (0, 1))
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(times)], ["shingle", "times"])
-
-    least = max(8.0, documents.count() * COMMON)
-    often = map_batches(documents.select("text"), count, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times"))
-    rows = often.where(F.col("times") >= least).select("shingle").toPandas()
-    return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
-
-
 def _sets(text: Text, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each row, ascending within the row, and the rows' bounds.  Rows are at most 256."""
     h, row = shingles(split_words(text, SPACED_LOWER), n)
@@ -84,9 +62,49 @@ def _small_slices(column: pa.Array):
             yield Text(text.data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
-def describe_sets(documents: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
+def shingle_ranks(documents: DataFrame, n: int) -> np.ndarray:
+    """How often the shingles of each bucket occur, as a logarithm in steps of an eighth.
+
+    A table of fixed size, whatever the documents: it only orders the pivots, so shingles that
+    share a bucket cost time, not links.
+    """
+    ship_package(documents.sparkSession)
+
+    def rows(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), pa.array([x.astype("<u4").tobytes() for x in parts.values()], pa.binary())], ["part", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, held = np.zeros(BUCKETS, np.int64), []
+        for batch in batches:
+            for text in _small_slices(batch.column(0)):
+                held.append(_bucket(_sets(text, n)[0]))
+                if sum(map(len, held)) > BUCKETS:
+                    total, held = total + np.bincount(np.concatenate(held), minlength=BUCKETS), []
+        total = total + np.bincount(np.concatenate([*held, np.zeros(0, np.int64)]), minlength=BUCKETS)
+        if total.any():
+            yield rows({k: total[k * PART : (k + 1) * PART] for k in range(BUCKETS // PART)})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                total[part] = total.get(part, 0) + np.frombuffer(counts.as_buffer(), "<u4").astype(np.int64)
+        yield rows(total)
+
+    schema, found = "part int, counts binary", np.zeros(BUCKETS)
+    for part, counts in documents.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect():
+        found[part * PART : (part + 1) * PART] = np.frombuffer(counts, "<u4")
+    return np.minimum(8 * np.log2(found + 1), 255).astype(np.uint8)
+
+
+def _bucket(keys: np.ndarray) -> np.ndarray:
+    """The bucket of each shingle, from the highest of its 56 bits."""
+    return (keys >> np.uint64(56 - (BUCKETS.bit_length() - 1))).astype(np.int64)
+
+
+def describe_sets(documents: DataFrame, n: int, percent: int, ranks: np.ndarray) -> DataFrame:
     """Per document: number of shingles, a fingerprint of the set, its counts per hash cell, and its first pivots."""
-    sent = documents.sparkSession.sparkContext.broadcast(np.unique(common >> np.uint64(8)))
+    sent = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
         sizes, prints, cells, pivots = [], [], [], []
@@ -98,8 +116,7 @@ def describe_sets(documents: DataFrame, n: int, percent: int, common: np.ndarray
             prints.append((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64))
             cell = np.bincount(row * CELLS + (keys & np.uint64(CELLS - 1)).astype(np.int64), minlength=len(size) * CELLS)
             cells += cell.reshape(-1, CELLS).tolist()
-            often = np.isin(keys, sent.value)
-            order = np.lexsort((keys, often, row))
+            order = np.lexsort((keys, sent.value[_bucket(keys)], row))
             reach = np.where(size > 0, size * (100 - percent) // 100 + 1, 0)
             at = np.repeat(bounds[:-1] - (np.cumsum(reach) - reach), reach) + np.arange(int(reach.sum()))
             pivots.append(pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(reach))), pa.int32()), pa.array(keys[order][at].view(np.int64))))
@@ -150,7 +167,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, n: in
 
 def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Columns doc_id, n_shingles and component_id, the smallest id that links of similar sets reach."""
-    sets = saved(describe_sets(documents, n, percent, common_shingles(documents, n)))
+    sets = saved(describe_sets(documents, n, percent, shingle_ranks(documents, n)))
     full = sets.where("doc_id is not null and n_shingles > 0")
     equal = full.groupBy("n_shingles", "print").agg(F.min("doc_id").alias("doc_id"))
     chosen = saved(full.join(equal, ["n_shingles", "print", "doc_id"]).dropDuplicates(["n_shingles", "print", "doc_id"]))
