@@ -75,6 +75,17 @@ def _nearest_labels(links: DataFrame, hops: int = 3) -> DataFrame:
     return labels.select(F.col("a").alias("id"), "known")
 
 
+def distinct_regions(members: DataFrame) -> DataFrame:
+    """Of regions with the same members, as near copies share many, keep one.
+
+    Members are compared by their number and three sums of hashes, 93 bits in all.
+    """
+    sums = [F.sum(F.pmod(F.xxhash64("doc", "n", F.lit(k)), F.lit(1 << 31))).alias(f"sum{k}") for k in range(3)]
+    held = members.groupBy("region").agg(F.count("*").alias("held"), *sums)
+    kept = held.groupBy("held", "sum0", "sum1", "sum2").agg(F.min("region").alias("region"))
+    return members.join(kept.select("region"), "region", "left_semi")
+
+
 def linked_members(members: DataFrame, similar: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect whatever pairs of similar members connect, without comparing all pairs.
 
@@ -84,6 +95,7 @@ def linked_members(members: DataFrame, similar: Callable[[DataFrame], DataFrame]
     compares a growing number of the other members with all, and takes them out.  A region is done when its
     members are in one component.
     """
+    members = distinct_regions(members)
     links: DataFrame | None = None
     pivots = 0
     while True:
