@@ -103,11 +103,12 @@ def _bucket(keys: np.ndarray) -> np.ndarray:
 
 
 def describe_sets(documents: DataFrame, n: int, percent: int, ranks: np.ndarray) -> DataFrame:
-    """Per document: number of shingles, a fingerprint of the set, its counts per hash cell, and its first pivots."""
+    """Per document: number of shingles, a fingerprint of the set, its counts per hash cell, its first pivots,
+    and how usual it is, the mean rank of its shingles."""
     sent = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sizes, prints, cells, pivots = [], [], [], []
+        sizes, prints, cells, pivots, usual = [], [], [], [], []
         for text in _small_slices(batch.column(1)):
             keys, bounds = _sets(text, n)
             size = np.diff(bounds)
@@ -116,29 +117,32 @@ def describe_sets(documents: DataFrame, n: int, percent: int, ranks: np.ndarray)
             prints.append((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64))
             cell = np.bincount(row * CELLS + (keys & np.uint64(CELLS - 1)).astype(np.int64), minlength=len(size) * CELLS)
             cells += cell.reshape(-1, CELLS).tolist()
-            order = np.lexsort((keys, sent.value[_bucket(keys)], row))
+            ranks = sent.value[_bucket(keys)]
+            usual.append(np.bincount(row, ranks, len(size)) / np.maximum(size, 1))
+            order = np.lexsort((keys, ranks, row))
             reach = np.where(size > 0, size * (100 - percent) // 100 + 1, 0)
             at = np.repeat(bounds[:-1] - (np.cumsum(reach) - reach), reach) + np.arange(int(reach.sum()))
             pivots.append(pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(reach))), pa.int32()), pa.array(keys[order][at].view(np.int64))))
             sizes.append(size)
-        whole = lambda parts: pa.array(np.concatenate(parts) if parts else [], pa.int64())
+        whole = lambda parts, kind=pa.int64(): pa.array(np.concatenate(parts) if parts else [], kind)
         return pa.RecordBatch.from_arrays(
             [batch.column(0), whole(sizes), whole(prints), pa.array(cells, pa.list_(pa.int32())),
-             pa.concat_arrays(pivots) if pivots else pa.array([], pa.list_(pa.int64()))], ["doc_id", "n_shingles", "print", "cells", "pivots"])
+             pa.concat_arrays(pivots) if pivots else pa.array([], pa.list_(pa.int64())), whole(usual, pa.float64())],
+            ["doc_id", "n_shingles", "print", "cells", "pivots", "usual"])
 
     return map_batches(documents.select("doc_id", "text"), describe,
-                       "doc_id long, n_shingles long, print long, cells array<int>, pivots array<long>")
+                       "doc_id long, n_shingles long, print long, cells array<int>, pivots array<long>, usual double")
 
 
 def regions(sets: DataFrame, percent: int) -> DataFrame:
-    """Members of all regions with two or more: region, doc, n."""
-    members = sets.select(F.explode("pivots").alias("region"), F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"))
+    """Members of all regions with two or more: region, doc, n, usual."""
+    members = sets.select(F.explode("pivots").alias("region"), F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "usual")
     sizes = members.groupBy("region").agg(F.count("*").alias("held")).where("held > 1")
     ring = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent) * (1 - 1e-9))
     shared = members.join(sizes, "region")
     wide = shared.where(F.col("held") > RING_MEMBERS).withColumn("ring", F.explode(F.array(ring, ring + 1)))
-    return shared.where(F.col("held") <= RING_MEMBERS).select("region", "doc", "n").unionByName(
-        wide.select(F.xxhash64("region", "ring").alias("region"), "doc", "n"))
+    return shared.where(F.col("held") <= RING_MEMBERS).select("region", "doc", "n", "usual").unionByName(
+        wide.select(F.xxhash64("region", "ring").alias("region"), "doc", "n", "usual"))
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, n: int, percent: int) -> DataFrame:
