@@ -7,11 +7,13 @@ and the triangle inequality bounds how many of the next ones a partner within re
 have first; the set is copied to those regions too.  Common regions are cut once more into
 rings by size, another metric, with copies at the rings' borders.
 
-Regions are then joined recursively.  Each round measures all members against a few
-pivot documents, one per component met so far, and takes the pivots out; a region ends
-when its members form one component.  A group of near copies so costs a few comparisons
-per member, not all pairs.  Before texts are compared, counts of shingles per hash cell
-bound the overlap from above, which rules out nearly all unrelated pairs.
+Regions are then joined recursively.  Each round measures all members against a pivot
+document, the most usual one.  Two members that are similar, but not both to the pivot, differ
+from it in the same way somewhere, so such differences make the next, smaller regions; small
+ones are compared pair by pair.  A group of near copies so costs a few comparisons per member,
+not all pairs, whether the copies are similar to each other or not.  Before texts are
+compared, counts of shingles per hash cell bound the overlap from above, which rules out
+nearly all unrelated pairs.
 
 Equal sets are joined first and compared once.
 
@@ -30,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelake.llm.components import components, linked_members, saved
+from forgelake.llm.components import components, linked_sets, saved
 from forgelake.llm.words import SPACED_LOWER, Text, map_batches, mix, shingles, slices, split_words
 from forgelake.session import ship_package
 
@@ -74,13 +76,10 @@ def shingle_ranks(documents: DataFrame, n: int) -> np.ndarray:
         return pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), pa.array([x.astype("<u4").tobytes() for x in parts.values()], pa.binary())], ["part", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, held = np.zeros(BUCKETS, np.int64), []
+        total = np.zeros(BUCKETS, np.uint32)
         for batch in batches:
             for text in _small_slices(batch.column(0)):
-                held.append(_bucket(_sets(text, n)[0]))
-                if sum(map(len, held)) > BUCKETS:
-                    total, held = total + np.bincount(np.concatenate(held), minlength=BUCKETS), []
-        total = total + np.bincount(np.concatenate([*held, np.zeros(0, np.int64)]), minlength=BUCKETS)
+                np.add.at(total, _bucket(_sets(text, n)[0]), 1)
         if total.any():
             yield rows({k: total[k * PART : (k + 1) * PART] for k in range(BUCKETS // PART)})
 
@@ -135,14 +134,68 @@ def describe_sets(documents: DataFrame, n: int, percent: int, ranks: np.ndarray)
 
 
 def regions(sets: DataFrame, percent: int) -> DataFrame:
-    """Members of all regions with two or more: region, doc, n, usual."""
-    members = sets.select(F.explode("pivots").alias("region"), F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "usual")
+    """Members of all regions with two or more: region, doc, n, usual, short.
+
+    Shingles before the first one that two sets share are in one set only, so there are few; a set
+    is ``short`` in a region if it has at most half as many before it as a similar pair may.
+    """
+    members = sets.select(F.posexplode("pivots").alias("at", "region"), F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "usual")
+    members = members.withColumn("short", 2 * percent * F.col("at") <= (100 - percent) * F.col("n")).drop("at")
     sizes = members.groupBy("region").agg(F.count("*").alias("held")).where("held > 1")
     ring = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent) * (1 - 1e-9))
     shared = members.join(sizes, "region")
     wide = shared.where(F.col("held") > RING_MEMBERS).withColumn("ring", F.explode(F.array(ring, ring + 1)))
-    return shared.where(F.col("held") <= RING_MEMBERS).select("region", "doc", "n", "usual").unionByName(
-        wide.select(F.xxhash64("region", "ring").alias("region"), "doc", "n", "usual"))
+    return shared.where(F.col("held") <= RING_MEMBERS).select("region", "doc", "n", "usual", "short").unionByName(
+        wide.select(F.xxhash64("region", "ring").alias("region"), "doc", "n", "usual", "short"))
+
+
+def with_texts(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` with their texts, ``text_a`` and ``text_b``; ``pairs`` is a stored table."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = documents.select("doc_id", "text").join(F.broadcast(ids) if pairs.count() * 2 <= SENT_IDS else ids, "doc_id", "left_semi")
+    return (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
+
+
+def _two_sets(a: pa.Array, b: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    (text,) = (t for _, _, t in slices(pa.concat_arrays([a, b]), 1 << 40))
+    keys, bounds = _sets(text, n)
+    return keys[: bounds[1]], keys[bounds[1] :]
+
+
+def edit_regions(members: DataFrame, documents: DataFrame, n: int, percent: int, ranks: np.ndarray) -> DataFrame:
+    """Regions of members with a difference from their pivot in common; ``members`` has doc, pivot, n, usual.
+
+    Two sets whose differences from the pivot are together no more than a similar pair's are both similar to it.
+    Others that are similar share a difference.  Rare ones come first: shingles that the pivot lacks, by their
+    frequency, then missing ones, the most frequent first.  As before, only few can precede the first shared one.
+    """
+    sent = documents.sparkSession.sparkContext.broadcast(ranks)
+    members = saved(members.withColumnsRenamed({"doc": "a", "pivot": "b"}))
+
+    def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows, regions, short = [], [], []
+        for k in range(batch.num_rows):
+            own, pivot = _two_sets(batch.column(4)[k : k + 1], batch.column(5)[k : k + 1], n)
+            more, less = np.setdiff1d(own, pivot, True), np.setdiff1d(pivot, own, True)
+            more = more[np.lexsort((more, sent.value[_bucket(more)]))]
+            less = less[np.lexsort((less, -sent.value[_bucket(less)].astype(np.int64)))]
+            found = np.concatenate((more, ~less))
+            at = np.arange(len(found))
+            held = percent * at <= (100 - percent) * len(own)
+            if len(found) * (100 + percent) <= (100 - percent) * (len(own) + len(pivot)):  # its partners aren't similar to the pivot
+                held &= 2 * (100 + percent) * at < (100 + percent) * len(found) + (100 - percent) * (len(own) - len(pivot))
+            salt = mix(np.array([batch.column(1)[k].as_py()], np.int64).view(np.uint64))
+            regions.append(mix(found[held] ^ salt).view(np.int64))
+            short.append(2 * percent * at[held] <= (100 - percent) * len(own))
+            rows.append(np.full(int(held.sum()), k))
+        whole = lambda parts, kind: np.concatenate([*parts, np.zeros(0, kind)]).astype(kind)
+        at = pa.array(whole(rows, np.int64))
+        return pa.RecordBatch.from_arrays([pa.array(whole(regions, np.int64)), *[batch.column(c).take(at) for c in (0, 2, 3)], pa.array(whole(short, bool))],
+                                          ["region", "doc", "n", "usual", "short"])
+
+    return map_batches(with_texts(members, documents).select("a", "b", "n", "usual", "text_a", "text_b"), compare,
+                       "region long, doc long, n long, usual double, short boolean")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, n: int, percent: int) -> DataFrame:
@@ -151,32 +204,28 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, n: in
     overlap = F.aggregate(F.zip_with("cells_a", "cells_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda s, x: s + x)
     possible = saved(pairs.join(about("a"), "a").join(about("b"), "b")
                      .where((100 + percent) * overlap >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b").distinct())
-    ids = possible.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = documents.select("doc_id", "text").join(F.broadcast(ids) if possible.count() * 2 <= SENT_IDS else ids, "doc_id", "left_semi")
-    both = (possible.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
         same = []
         for k in range(batch.num_rows):
-            pair = pa.concat_arrays([batch.column(2)[k : k + 1], batch.column(3)[k : k + 1]])
-            (text,) = (t for _, _, t in slices(pair, 1 << 40))
-            keys, bounds = _sets(text, n)
-            common = len(np.intersect1d(keys[: bounds[1]], keys[bounds[1] :], assume_unique=True))
-            same.append(100 * common >= percent * (len(keys) - common))
+            one, other = _two_sets(batch.column(2)[k : k + 1], batch.column(3)[k : k + 1], n)
+            common = len(np.intersect1d(one, other, assume_unique=True))
+            same.append(100 * common >= percent * (len(one) + len(other) - common))
         return pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    return map_batches(both.select("a", "b", "text_a", "text_b"), compare, "a long, b long")
+    return map_batches(with_texts(possible, documents).select("a", "b", "text_a", "text_b"), compare, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Columns doc_id, n_shingles and component_id, the smallest id that links of similar sets reach."""
-    sets = saved(describe_sets(documents, n, percent, shingle_ranks(documents, n)))
+    ranks = shingle_ranks(documents, n)
+    sets = saved(describe_sets(documents, n, percent, ranks))
     full = sets.where("doc_id is not null and n_shingles > 0")
     equal = full.groupBy("n_shingles", "print").agg(F.min("doc_id").alias("doc_id"))
     chosen = saved(full.join(equal, ["n_shingles", "print", "doc_id"]).dropDuplicates(["n_shingles", "print", "doc_id"]))
     members = saved(regions(chosen, percent))
-    links = linked_members(members, lambda pairs: similar_pairs(pairs, chosen, documents, n, percent), percent)
+    links = linked_sets(members, lambda pairs: similar_pairs(pairs, chosen, documents, n, percent),
+                        lambda wide: edit_regions(wide, documents, n, percent, ranks), percent, RING_MEMBERS)
     first = full.join(equal.withColumnRenamed("doc_id", "first"), ["n_shingles", "print"]).select("doc_id", "n_shingles", "print", "first")
     repeated = first.groupBy("doc_id").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a < b").select("a", "b")
     found = components(links.unionByName(repeated)).select(F.col("id").alias("first"), "component")

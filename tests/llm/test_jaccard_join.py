@@ -67,6 +67,27 @@ def test_equal_to_all_pairs(spark, monkeypatch, n, percent):
     assert got == {i: (len(sets[i]), want[i]) for i in range(len(texts))}
 
 
+def test_copies_that_are_not_similar_to_each_other_are_not_all_compared(spark, monkeypatch):
+    rng, compared, similar_pairs = random.Random(8), [], j.similar_pairs
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return similar_pairs(pairs, *rest)
+
+    monkeypatch.setattr(j, "similar_pairs", counted)
+    original, texts = [f"w{i}" for i in range(150)], []
+    for k in range(300):  # five of 150 words are others: 82 % alike to the original, less to each other
+        copy = list(original)
+        for at in rng.sample(range(2, 148, 4), 5):
+            copy[at] = f"new{k}at{at}"
+        texts.append(" ".join(copy))
+    twin = texts[7].replace("w0 ", "other ")  # similar to one copy, but not to the original
+    docs = spark.createDataFrame(list(enumerate([" ".join(original), *texts, twin])), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in j.near_duplicates(docs, 3, 90).collect()}
+    assert got == {**{i: i for i in range(301)}, 301: 8}
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_near_copies_with_very_many_shingles_in_a_cell(spark, monkeypatch):
     monkeypatch.setattr(j, "CELLS", 1)
     words = [f"w{i}" for i in range(80_000)]
