@@ -27,7 +27,7 @@ from forgelake.plans.raw_zone import commit_day, issue_day
 from forgelake.plans.warehouse import load_batch
 from forgelake.schemas import LINES
 from forgelake.session import new_run_dir, ship_package
-from forgelake.sinks.files import list_names, remove_own
+from forgelake.sinks.files import list_names
 from forgelake.sinks.raw_zone import PARTS, write_daily_jsonl
 from forgelake.sinks.warehouse import LOAD_ID, STORED, Warehouse
 from forgelake.sources.lines import commit_lines, issue_lines
@@ -76,12 +76,12 @@ def _edited(lines: DataFrame, doc: str, account: str) -> DataFrame:
 
 
 def overwrite_partitions(rows: DataFrame, path: str, fmt: str, parts: list[str]) -> None:
-    """Put ``rows`` in place of the stored rows of exactly the partitions that they belong to."""
-    staged = new_run_dir(rows.sparkSession, "rewrite")  # the stored partitions are read until this is complete
-    rows.write.parquet(staged)
-    (rows.sparkSession.read.schema(rows.schema).parquet(staged).hint("rebalance", *parts)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).format(fmt).save(path))
-    remove_own(rows.sparkSession, staged)
+    """Put ``rows`` in place of the stored rows of exactly the partitions that they belong to.
+
+    ``rows`` may come from those partitions: a dynamic overwrite removes them only once all new files are written.
+    """
+    (rows.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).format(fmt).save(path))
 
 
 def _of(parts: DataFrame, lines: DataFrame, names: list[str]) -> DataFrame:

@@ -74,3 +74,12 @@ def test_no_store_keeps_the_account(spark):
     load_batch(wh, commits, None)  # collected once more
     assert {r.login for r in wh.table("users").collect()} == {"bo", "ci"}
     assert wh.table("commits").where("author_id = '1' or committer_id = '1'").isEmpty() and wh.table("commits").count() == 4
+
+
+def test_partitions_are_overwritten_from_themselves_without_another_copy(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "zone")
+    spark.createDataFrame([("a", 1), ("b", 1), ("c", 2)], "value string, day int").write.partitionBy("day").parquet(path)
+    monkeypatch.setattr(e, "new_run_dir", None)
+    rows = spark.read.parquet(path).where("day = 1").selectExpr("upper(value) as value", "day")
+    e.overwrite_partitions(rows, path, "parquet", ["day"])
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [("A", 1), ("B", 1), ("c", 2)]
