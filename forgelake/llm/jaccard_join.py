@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.llm.components import components, linked_sets, saved
-from forgelake.llm.words import SPACED_LOWER, Text, map_batches, mix, shingles, slices, split_words
+from forgelake.llm.words import SPACED_LOWER, Text, map_batches, mix, shingles, slices, small_batches, split_words
 from forgelake.session import ship_package
 
 #: Buckets of shingle hashes whose frequencies order the pivots, and buckets in one row of counts.
@@ -218,14 +218,15 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, n: in
 
 def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Columns doc_id, n_shingles and component_id, the smallest id that links of similar sets reach."""
-    ranks = shingle_ranks(documents, n)
-    sets = saved(describe_sets(documents, n, percent, ranks))
-    full = sets.where("doc_id is not null and n_shingles > 0")
-    equal = full.groupBy("n_shingles", "print").agg(F.min("doc_id").alias("doc_id"))
-    chosen = saved(full.join(equal, ["n_shingles", "print", "doc_id"]).dropDuplicates(["n_shingles", "print", "doc_id"]))
-    members = saved(regions(chosen, percent))
-    links = linked_sets(members, lambda pairs: similar_pairs(pairs, chosen, documents, n, percent),
-                        lambda wide: edit_regions(wide, documents, n, percent, ranks), percent, RING_MEMBERS)
+    with small_batches(documents.sparkSession):
+        ranks = shingle_ranks(documents, n)
+        sets = saved(describe_sets(documents, n, percent, ranks))
+        full = sets.where("doc_id is not null and n_shingles > 0")
+        equal = full.groupBy("n_shingles", "print").agg(F.min("doc_id").alias("doc_id"))
+        chosen = saved(full.join(equal, ["n_shingles", "print", "doc_id"]).dropDuplicates(["n_shingles", "print", "doc_id"]))
+        members = saved(regions(chosen, percent))
+        links = linked_sets(members, lambda pairs: similar_pairs(pairs, chosen, documents, n, percent),
+                            lambda wide: edit_regions(wide, documents, n, percent, ranks), percent, RING_MEMBERS)
     first = full.join(equal.withColumnRenamed("doc_id", "first"), ["n_shingles", "print"]).select("doc_id", "n_shingles", "print", "first")
     repeated = first.groupBy("doc_id").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a < b").select("a", "b")
     found = components(links.unionByName(repeated)).select(F.col("id").alias("first"), "component")

@@ -1,6 +1,8 @@
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from forgelake.llm import jaccard_join as j
@@ -95,6 +97,29 @@ def test_near_copies_with_very_many_shingles_in_a_cell(spark, monkeypatch):
     assert {r.component_id for r in j.near_duplicates(docs, 3, 90).collect()} == {1}
 
 
+def test_texts_are_sent_and_cut_up_in_small_parts(spark, monkeypatch):
+    key, seen, similar_pairs = "spark.sql.execution.arrow.maxRecordsPerBatch", [], j.similar_pairs
+    before = spark.conf.get(key)
+
+    def watched(*args):
+        seen.append(int(spark.conf.get(key)))
+        return similar_pairs(*args)
+
+    monkeypatch.setattr(j, "similar_pairs", watched)
+    docs = spark.createDataFrame([(k, f"a b c d e f g h i j k l m n o p q r s t u v w x y {k}") for k in range(3)], "doc_id long, text string")
+    assert {r.component_id for r in j.near_duplicates(docs).collect()} == {0}
+    assert seen and max(seen) <= 1000 and spark.conf.get(key) == before
+
+    column = pa.array(["some words of a text " * 200] * 1000)
+    tracemalloc.start()
+    try:
+        for text in j._small_slices(column):
+            j._sets(text, 5)
+        assert tracemalloc.get_traced_memory()[1] < 24 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_odd_rows_and_columns(spark):
     rows = [(1, "a b c", 1), (2, "A b  c", 2), (2, "x y z", 3), (None, "a b c", 4), (5, None, 5), (6, "X y z", 6)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, Component_ID int")
