@@ -29,14 +29,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from forgelake.llm.words import SPACED_LOWER, Text, mix, slices, split_words
+from forgelake.llm.words import SPACED_LOWER, Text, mix, slices, small_batches, split_words
 from forgelake.session import new_run_dir, ship_package
 
-#: Text bytes of a block.
-BLOCK_BYTES = 8 << 20
+#: Text bytes of a block; scoring one takes some 20 times as much memory.
+BLOCK_BYTES = 4 << 20
+
+#: Blocks sent at once to a Python worker.
+SENT_BLOCKS = 4
 
 #: Words and pairs whose counts are summed in one task, about.
-RANGE_KEYS = 2_000_000
+RANGE_KEYS = 1_000_000
 
 #: Weight of the shorter context, in observed continuations of the longer one.
 PRIOR = 50.0
@@ -163,13 +166,25 @@ def build_automaton(block: Block, totals: np.ndarray, n_tokens: int, n_types: in
     return automaton, np.where(np.arange(n) == start, 0, single)
 
 
+def joined(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Join small batches until they hold ``size`` bytes."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= size:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def store_blocks(documents: DataFrame, folder: str) -> DataFrame:
     """Write texts as numbered words: one row per block, with the ids and roles of its documents."""
     ship_package(documents.sparkSession)
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in joined(batches, BLOCK_BYTES // 2):
             for first, end, piece in slices(batch.column(1), BLOCK_BYTES):
                 text = pa.LargeStringArray.from_buffers(len(piece), pa.py_buffer(piece.offsets), pa.py_buffer(piece.data))
                 trained = batch.column(2)[first:end].to_numpy(zero_copy_only=False)
@@ -180,9 +195,10 @@ def store_blocks(documents: DataFrame, folder: str) -> DataFrame:
                     pa.array([planes(block.words)]), pa.array([planes(block.tokens)])],
                     ["block", "ids", "trained", "counts", "n_tokens", "words", "tokens"])
 
-    documents.select("doc_id", "text", "trained").mapInArrow(
-        number, f"block long, ids array<{kind}>, trained array<boolean>, counts array<long>, n_tokens long, words binary, tokens binary"
-    ).write.parquet(folder)
+    with small_batches(documents.sparkSession):
+        documents.select("doc_id", "text", "trained").mapInArrow(
+            number, f"block long, ids array<{kind}>, trained array<boolean>, counts array<long>, n_tokens long, words binary, tokens binary"
+        ).write.parquet(folder)
     return documents.sparkSession.read.parquet(folder)
 
 
@@ -226,8 +242,9 @@ def gather_counts(blocks: DataFrame, n_ranges: int, folder: str) -> DataFrame:
             "n_tokens": pa.array([int(words.sum()), *none]), "n_types": pa.array([int((words > 0).sum()), *none])})
 
     asked = blocks.select("block", "trained", "counts", "words", "tokens").mapInArrow(ask, "part long, block long, keys binary, counts binary")
-    (asked.groupBy("part").applyInArrow(answer, "block long, part long, totals binary, n_tokens long, n_types long")
-     .write.parquet(folder))
+    with small_batches(blocks.sparkSession, SENT_BLOCKS):
+        (asked.groupBy("part").applyInArrow(answer, "block long, part long, totals binary, n_tokens long, n_types long")
+         .write.parquet(folder))
     return blocks.sparkSession.read.parquet(folder)
 
 

@@ -1,11 +1,15 @@
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from forgelake.llm import backoff_scoring as b
+from forgelake.llm.words import slices
 from tests.llm.samples import ODD_TEXTS, made_up_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -50,6 +54,31 @@ def test_scores_equal_a_plain_model(spark, monkeypatch, block_bytes):
         assert g[5:] == pytest.approx(w[5:], abs=1e-6)
 
 
+def test_a_block_of_full_size_takes_little_memory():
+    words = np.random.default_rng(5).integers(0, 100_000, b.BLOCK_BYTES // 6)
+    texts = pa.array([" ".join(map(str, part)) for part in np.array_split(words, 1000)])
+    _, _, piece = next(slices(texts, b.BLOCK_BYTES))
+    tracemalloc.start()
+    try:
+        block = b.make_block([piece])
+        _, counts = b.own_counts(block, np.ones(len(block.counts), bool))
+        automaton, _ = b.build_automaton(block, counts.astype(np.int64), 10**8, 10**6)
+        tracemalloc.reset_peak()
+        automaton.walk(block.tokens, block.counts)
+        b.build_automaton(block, counts.astype(np.int64), 10**8, 10**6)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 130e6
+
+
+def test_small_batches_are_joined():
+    batches = [pa.record_batch({"x": pa.array([k, k + 1], pa.int64())}) for k in range(5)]
+    got = list(b.joined(iter(batches), 32))
+    assert [g.num_rows for g in got] == [4, 4, 2]
+    assert pa.Table.from_batches(got).equals(pa.Table.from_batches(batches))
+
+
 def test_no_training_texts_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b", False)], "doc_id long, text string, trained boolean")
     (row,) = b.score(docs).collect()
